@@ -50,7 +50,7 @@ def completed_years(start: Column, end: Column) -> Column:
 
 def days_between(start: Column, end: Column) -> Column:
     """Exact difference in days as a double (seconds / 86,400)."""
-    return (F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))) / F.lit(86_400_000_000.0)
+    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(86_400_000_000.0)
 
 
 def whole_days(from_ts: Column, as_of: str | dt.date) -> Column:
