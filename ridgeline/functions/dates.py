@@ -56,3 +56,24 @@ def days_between(start: Column, end: Column) -> Column:
 def whole_days(from_ts: Column, as_of: str | dt.date) -> Column:
     """Whole days from the date of ``from_ts`` to ``as_of``."""
     return F.datediff(F.lit(as_date(as_of)), F.to_date(from_ts))
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def ntz_to_instant(col: Column | str) -> Column:
+    """A zone-less timestamp as the instant whose UTC wall clock it shows.
+
+    Event-time operators (watermarks, windows) need instants; this mapping is
+    independent of the session time zone, so windows stay aligned to the
+    wall-clock hours of the data.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c))
+
+
+def instant_to_ntz(col: Column | str) -> Column:
+    """Inverse of ``ntz_to_instant``."""
+    c = F.col(col) if isinstance(col, str) else col
+    micros = F.unix_micros(c)
+    return F.timestamp_add("MICROSECOND", micros, F.lit(_EPOCH).cast("timestamp_ntz"))
