@@ -261,7 +261,8 @@ def product_pair_affinity(items: DataFrame, min_orders: int = 20) -> DataFrame:
     order's distinct products with each other on ``order_id``.
     """
     basket = items.select("order_id", "product_id").distinct()
-    n_orders = basket.agg(F.count_distinct("order_id").alias("n_orders"))
+    # A single number: the orders that have any line.
+    n_orders = basket.agg(F.count_distinct("order_id")).collect()[0][0]
     per_product = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders_x"))
     frequent = per_product.filter(F.col("orders_x") >= min_orders)
     kept = basket.join(frequent.select("product_id"), "product_id", "left_semi")
@@ -279,7 +280,6 @@ def product_pair_affinity(items: DataFrame, min_orders: int = 20) -> DataFrame:
     return (
         pairs.join(fa, "product_a")
         .join(fb, "product_b")
-        .crossJoin(n_orders)
         .select(
             "product_a",
             "product_b",
@@ -287,7 +287,7 @@ def product_pair_affinity(items: DataFrame, min_orders: int = 20) -> DataFrame:
             "orders_a",
             "orders_b",
             (F.col("orders_together") / F.col("orders_a")).alias("confidence_a_to_b"),
-            (F.col("orders_together") * F.col("n_orders") / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
+            (F.col("orders_together") * F.lit(n_orders) / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
         )
     )
 
@@ -361,17 +361,14 @@ def orphan_references(customers: DataFrame, products: DataFrame, orders: DataFra
 
     def one(child: DataFrame, ref: str, parent: DataFrame, pkey: str, relation: str) -> DataFrame:
         per_ref = child.groupBy(ref).agg(F.count(F.lit(1)).alias("_n"))
-        total = per_ref.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("total_rows"))
-        keys = parent.select(F.col(pkey).alias(ref)).distinct()
-        missing = per_ref.join(keys, ref, "left_anti").agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_rows"), F.count(ref).alias("missing_ids")
-        )
-        return total.crossJoin(missing).select(
-            F.lit(relation).alias("relation"),
-            F.col("total_rows").cast("long"),
-            F.col("orphan_rows").cast("long"),
-            F.col("missing_ids").cast("long"),
-        )
+        keys = parent.select(F.col(pkey).alias(ref)).distinct().withColumn("_found", F.lit(True))
+        flagged = per_ref.join(keys, ref, "left")
+        orphan = F.col("_found").isNull()
+        return flagged.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"),
+            F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("long").alias("orphan_rows"),
+            F.count(F.when(orphan & F.col(ref).isNotNull(), 1)).cast("long").alias("missing_ids"),
+        ).select(F.lit(relation).alias("relation"), "total_rows", "orphan_rows", "missing_ids")
 
     return (
         one(orders, "customer_id", customers, "customer_id", "customer_orders.customer_id")
