@@ -39,11 +39,13 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; set from the warehouse root if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder; a folder in the warehouse root if the
+    session names none."""
+    # Spark's own checkpoint folder gets a per-session suffix; streams need the
+    # stable root to find their progress again after a restart.
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = f"{warehouse_root(spark)}/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
     root = _strip_scheme(root).rstrip("/")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
