@@ -1,6 +1,6 @@
 """Estimates with stated error bounds, and reproducible samples.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
+Distinct counts use DataSketches HLL sketches (``hll_sketch_agg``) and quantiles
 the Greenwald-Khanna summary of ``percentile_approx``; both merge partial
 sketches map-side, so a month or statement shape with a huge share of rows
 never needs its raw values in one task.
@@ -17,12 +17,12 @@ from ridgeline.functions.text import normalized, statement_fingerprint
 from ridgeline.sources.exports import Exports
 
 
-def approx_monthly_buyers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buying customers per month (relative error ~``rsd``)."""
+def approx_monthly_buyers(orders: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct buying customers per month (HLL sketch, ~0.8% error)."""
     return (
         orders.filter(F.col("order_date").isNotNull())
         .groupBy(month_start("order_date").alias("month"))
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("long").alias("buyers_estimate"))
+        .agg(F.round(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k))).cast("long").alias("buyers_estimate"))
     )
 
 

@@ -9,7 +9,8 @@ collects rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from ridgeline.functions.text import normalized, size_pretty, statement_fingerprint
@@ -235,9 +236,23 @@ def column_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return column_profile(Exports(spark, root).raw("customer_orders"))
 
 
-def approx_column_profile(table: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As ``column_profile`` but with distinct values estimated by HyperLogLog++."""
-    return _profile(table, lambda c: F.approx_count_distinct(c, rsd)).withColumnRenamed(
+def sketch_distinct(col: Column, dtype: T.DataType, lg_k: int = 14) -> Column:
+    """Distinct non-null values estimated with a DataSketches HLL sketch.
+
+    With ``lg_k = 14`` the relative standard error is about 0.8%; small sets are
+    kept as exact coupon lists, so small counts come out exact. Types the
+    sketch does not take are hashed through their text form, which is
+    one-to-one for numbers with a fixed scale and for timestamps.
+    """
+    if not isinstance(dtype, (T.LongType, T.IntegerType, T.StringType, T.BinaryType)):
+        col = col.cast("string")
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0))
+
+
+def approx_column_profile(table: DataFrame, lg_k: int = 14) -> DataFrame:
+    """As ``column_profile`` but with distinct values estimated by HLL sketches."""
+    types = {f.name: f.dataType for f in table.schema.fields}
+    return _profile(table, lambda c: sketch_distinct(F.col(c), types[c], lg_k)).withColumnRenamed(
         "_d", "distinct_estimate"
     ).select("column_name", "rows", "nulls", "distinct_estimate", "min_value", "max_value")
 
