@@ -27,7 +27,8 @@ def approx_monthly_buyers(orders: DataFrame, lg_k: int = 14) -> DataFrame:
 
 
 def approx_monthly_buyers_job(spark: SparkSession, root: str) -> DataFrame:
-    return approx_monthly_buyers(Exports(spark, root).orders)
+    # Distinct buyers do not change with repeated records.
+    return approx_monthly_buyers(Exports(spark, root).raw("customer_orders"))
 
 
 def approx_latency_quantiles(statements: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -72,7 +73,7 @@ def approx_heavy_products(items: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def approx_heavy_products_job(spark: SparkSession, root: str) -> DataFrame:
-    return approx_heavy_products(Exports(spark, root).items)
+    return approx_heavy_products(Exports(spark, root).item_cols("product_id"))
 
 
 def stratified_order_sample(orders: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -88,4 +89,5 @@ def stratified_order_sample(orders: DataFrame, fraction: float = 0.01, seed: int
 
 
 def stratified_order_sample_job(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    return stratified_order_sample(Exports(spark, root).orders, fraction, seed)
+    orders = Exports(spark, root).order_cols("customer_id", "order_date", "status", "total_amount")
+    return stratified_order_sample(orders, fraction, seed)

@@ -107,7 +107,8 @@ def customer_value_segments(
 
 def customer_value_segments_job(spark: SparkSession, root: str) -> DataFrame:
     ex = Exports(spark, root)
-    return customer_value_segments(ex.customers, ex.orders)
+    orders = ex.order_cols("customer_id", "order_date", "status", "total_amount")
+    return customer_value_segments(ex.customers, orders)
 
 
 # ------------------------------------------------------- monthly_revenue_forecast
@@ -152,4 +153,5 @@ def monthly_revenue_forecast(orders: DataFrame, horizon: int = 12) -> DataFrame:
 
 
 def monthly_revenue_forecast_job(spark: SparkSession, root: str, horizon: int = 12) -> DataFrame:
-    return monthly_revenue_forecast(Exports(spark, root).orders, horizon)
+    orders = Exports(spark, root).order_cols("order_date", "status", "total_amount")
+    return monthly_revenue_forecast(orders, horizon)

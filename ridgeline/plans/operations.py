@@ -17,7 +17,7 @@ from ridgeline.plans.tables import (
     create_table,
 )
 from ridgeline.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from ridgeline.session import warehouse_root
+from ridgeline.session import checkpoint_root, warehouse_root
 from ridgeline.sources import versioned
 from ridgeline.sources.exports import Exports
 from ridgeline.streaming.jobs import SALES_SUMMARY_SCHEMA
@@ -40,7 +40,8 @@ def refresh_sales_summary(orders: DataFrame, path: str, refresh: bool = False) -
 
 def refresh_sales_summary_job(spark: SparkSession, root: str, refresh: bool = False) -> DataFrame:
     path = f"{warehouse_root(spark)}/sales_summary-{run_key(root)}"
-    return refresh_sales_summary(Exports(spark, root).orders, path, refresh)
+    orders = Exports(spark, root).order_cols("order_date", "status", "total_amount")
+    return refresh_sales_summary(orders, path, refresh)
 
 
 # ------------------------------------------------------------- publish_report_views
@@ -89,15 +90,23 @@ def publish_report_views_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nightly_reports(ex: Exports, as_of: str) -> dict[str, DataFrame]:
-    """Every customer, product and sales report for one reporting date."""
-    c, p, o, i = ex.customers, ex.products, ex.orders, ex.items
+    """Every customer, product and sales report for one reporting date.
+
+    The distinct order and line projections every report reads are
+    checkpointed once, so the run deduplicates each table once instead of once
+    per report, and a lost executor does not send the run back to the raw files.
+    """
+    checkpoint_root(ex.spark)
+    c, p = ex.customers, ex.products
+    o = ex.order_cols("customer_id", "order_date", "status", "total_amount").checkpoint(eager=True)
+    i = ex.item_cols("order_id", "product_id", "quantity", "unit_price", "discount").checkpoint(eager=True)
     return {
         "table_counts": reports.table_counts(ex.raw("customers"), ex.raw("customer_orders"), ex.raw("products")),
         "orders_per_customer": reports.orders_per_customer(c, o),
         "monthly_revenue": reports.monthly_revenue(o, as_of),
         "frequent_high_value_customers": reports.frequent_high_value_customers(c, o),
         "top_products": reports.top_products(p, i, o, as_of),
-        "orders_above_customer_avg": reports.orders_above_customer_avg(o),
+        "orders_above_customer_avg": reports.orders_above_customer_avg(ex.orders),
         "customer_report": reports.customer_report(c, o, as_of),
         "active_repeat_customers": reports.active_repeat_customers(c, o, as_of),
         "order_analysis": reports.order_analysis(o, i, c),

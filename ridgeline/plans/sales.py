@@ -51,7 +51,9 @@ def category_monthly_sales(products: DataFrame, orders: DataFrame, items: DataFr
 
 def category_monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
     ex = Exports(spark, root)
-    return category_monthly_sales(ex.products, ex.orders, ex.items)
+    orders = ex.order_cols("customer_id", "order_date", "status")
+    items = ex.item_cols("order_id", "product_id", "quantity", "unit_price", "discount")
+    return category_monthly_sales(ex.products, orders, items)
 
 
 CATEGORY_MONTHLY_SALES_SQL = """
@@ -80,7 +82,7 @@ def monthly_status_mix(orders: DataFrame) -> DataFrame:
 
 
 def monthly_status_mix_job(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_status_mix(Exports(spark, root).orders)
+    return monthly_status_mix(Exports(spark, root).order_cols("order_date", "status"))
 
 
 MONTHLY_STATUS_MIX_SQL = """
@@ -102,7 +104,8 @@ def payment_shipping_mix(orders: DataFrame) -> DataFrame:
 
 
 def payment_shipping_mix_job(spark: SparkSession, root: str) -> DataFrame:
-    return payment_shipping_mix(Exports(spark, root).orders)
+    orders = Exports(spark, root).order_cols("payment_method", "shipping_method", "total_amount")
+    return payment_shipping_mix(orders)
 
 
 PAYMENT_SHIPPING_MIX_SQL = """
@@ -141,7 +144,8 @@ def stock_coverage(
 
 def stock_coverage_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     ex = Exports(spark, root)
-    return stock_coverage(ex.products, ex.orders, ex.items, as_of, days)
+    items = ex.item_cols("order_id", "product_id", "quantity")
+    return stock_coverage(ex.products, ex.order_cols("order_date"), items, as_of, days)
 
 
 STOCK_COVERAGE_SQL = """
@@ -180,7 +184,7 @@ def price_deviation(products: DataFrame, items: DataFrame) -> DataFrame:
 
 def price_deviation_job(spark: SparkSession, root: str) -> DataFrame:
     ex = Exports(spark, root)
-    return price_deviation(ex.products, ex.items)
+    return price_deviation(ex.products, ex.item_cols("product_id", "unit_price"))
 
 
 PRICE_DEVIATION_SQL = """
@@ -214,7 +218,7 @@ def discount_impact(items: DataFrame) -> DataFrame:
 
 
 def discount_impact_job(spark: SparkSession, root: str) -> DataFrame:
-    return discount_impact(Exports(spark, root).items)
+    return discount_impact(Exports(spark, root).item_cols("quantity", "unit_price", "discount"))
 
 
 DISCOUNT_IMPACT_SQL = """
@@ -240,7 +244,7 @@ def basket_size_distribution(items: DataFrame) -> DataFrame:
 
 
 def basket_size_distribution_job(spark: SparkSession, root: str) -> DataFrame:
-    return basket_size_distribution(Exports(spark, root).items)
+    return basket_size_distribution(Exports(spark, root).item_cols("order_id", "product_id", "quantity"))
 
 
 BASKET_SIZE_DISTRIBUTION_SQL = """
@@ -293,7 +297,8 @@ def product_pair_affinity(items: DataFrame, min_orders: int = 20) -> DataFrame:
 
 
 def product_pair_affinity_job(spark: SparkSession, root: str, min_orders: int = 20) -> DataFrame:
-    return product_pair_affinity(Exports(spark, root).items, min_orders)
+    # Pairs only need distinct (order, product) pairs, so repeated lines need no dedup.
+    return product_pair_affinity(Exports(spark, root).raw("order_items"), min_orders)
 
 
 PRODUCT_PAIR_AFFINITY_SQL = """
@@ -335,7 +340,8 @@ def order_total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame
 
 def order_total_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     ex = Exports(spark, root)
-    return order_total_reconciliation(ex.orders, ex.items)
+    items = ex.item_cols("order_id", "quantity", "unit_price", "discount")
+    return order_total_reconciliation(ex.order_cols("total_amount"), items)
 
 
 ORDER_TOTAL_RECONCILIATION_SQL = """
@@ -379,7 +385,8 @@ def orphan_references(customers: DataFrame, products: DataFrame, orders: DataFra
 
 def orphan_references_job(spark: SparkSession, root: str) -> DataFrame:
     ex = Exports(spark, root)
-    return orphan_references(ex.customers, ex.products, ex.orders, ex.items)
+    items = ex.item_cols("order_id", "product_id")
+    return orphan_references(ex.customers, ex.products, ex.order_cols("customer_id"), items)
 
 
 ORPHAN_REFERENCES_SQL = """
@@ -418,7 +425,7 @@ def late_arrival_report(orders: DataFrame, threshold_days: float = 7) -> DataFra
 
 
 def late_arrival_report_job(spark: SparkSession, root: str, threshold_days: float = 7) -> DataFrame:
-    return late_arrival_report(Exports(spark, root).orders, threshold_days)
+    return late_arrival_report(Exports(spark, root).order_cols("order_date", "created_at"), threshold_days)
 
 
 LATE_ARRIVAL_REPORT_SQL = """

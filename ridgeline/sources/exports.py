@@ -6,9 +6,12 @@ inferred one, so a file whose columns cannot be read as the declared types
 fails the job instead of leaking wrong types into reports.
 
 Repeated records: an export may deliver a record twice. For the keyed tables
-the copies share their key and are identical, so ``distinct_records`` keeps
-one row per key with ``dropDuplicates([key])``. Column pruning passes through
-it, so a report that needs three columns shuffles only those three.
+the copies share their key and are identical, so one row per key is the same
+as one row per distinct (key, columns) projection. ``Exports.records`` takes
+that projection first and deduplicates it with ``distinct()``: only the
+columns a report needs are shuffled, the dedup is a hash aggregation with a
+map-side partial step, and every branch of a report that reads the same
+projection shares one exchange (Spark reuses identical sub-plans).
 """
 
 from __future__ import annotations
@@ -49,6 +52,18 @@ class Exports:
     def distinct(self, table: str) -> DataFrame:
         return distinct_records(self.raw(table), SPECS[table].key)
 
+    def records(self, table: str, *cols: str) -> DataFrame:
+        """Distinct records of ``table`` restricted to ``cols`` (key always kept)."""
+        key = SPECS[table].key
+        wanted = [key, *[c for c in cols if c != key]] if cols else SPECS[table].names
+        return self.raw(table).select(*wanted).distinct()
+
+    def order_cols(self, *cols: str) -> DataFrame:
+        return self.records("customer_orders", *cols)
+
+    def item_cols(self, *cols: str) -> DataFrame:
+        return self.records("order_items", *cols)
+
     @property
     def customers(self) -> DataFrame:
         # Customers and products are promised to hold each key once.
