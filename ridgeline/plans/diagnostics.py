@@ -62,6 +62,17 @@ def table_sizes(files: DataFrame) -> DataFrame:
     )
 
 
+def table_sizes_from_storage(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and files per table folder of a live warehouse root, from file
+    lengths alone; paths are made relative to the root's parent, so they read
+    ``warehouse/<table>/...`` for a root named ``warehouse``."""
+    base = root.rstrip("/")
+    parent = base.rsplit("/", 1)[0] if "/" in base else ""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
+    rel = F.regexp_replace(F.regexp_replace("path", r"^file:", ""), "^" + parent.replace(".", r"\.") + "/", "")
+    return table_sizes(files.select(rel.alias("file_path"), F.col("length").alias("size_bytes")))
+
+
 def table_sizes_job(spark: SparkSession, root: str) -> DataFrame:
     return table_sizes(Exports(spark, root).files)
 

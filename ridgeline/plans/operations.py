@@ -74,7 +74,33 @@ def publish_report_views(spark: SparkSession, ex: Exports, as_of: str = DEFAULT_
           GROUP BY c.customer_name
         """
     )
-    return [*VIEW_NAMES, "order_analysis", "customer_summary", "customer_order_patterns", "recent_customer_report"]
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION active_repeat_customers()
+        RETURNS TABLE (customer_name STRING, order_count BIGINT, total_spent DECIMAL(20,2))
+        RETURN
+          SELECT c.customer_name, sum(s.n), CAST(sum(s.total) AS DECIMAL(20,2))
+          FROM customers c JOIN (
+            SELECT customer_id, count(*) AS n, sum(total_amount) AS total, max(order_date) AS last_order
+            FROM customer_orders GROUP BY customer_id) s ON c.customer_id = s.customer_id
+          WHERE s.n > 3 AND s.last_order > CAST(date_sub(DATE'{as_of}', 30) AS TIMESTAMP_NTZ)
+          GROUP BY c.customer_name
+        """
+    )
+    spark.sql(
+        """
+        CREATE OR REPLACE TEMPORARY FUNCTION customer_lifetime_value(cust_id BIGINT)
+        RETURNS DOUBLE
+        RETURN SELECT coalesce(CAST(sum(total_amount) AS DOUBLE)
+            + CAST(sum(total_amount) AS DOUBLE) / count(total_amount)
+              * (count(*) / greatest(1, coalesce(timestampdiff(YEAR, min(order_date), max(order_date)), 1))) * 2, 0.0)
+          FROM customer_orders WHERE customer_id = cust_id
+        """
+    )
+    return [
+        *VIEW_NAMES, "order_analysis", "customer_summary", "customer_order_patterns",
+        "recent_customer_report", "active_repeat_customers", "customer_lifetime_value",
+    ]
 
 
 def publish_report_views_job(spark: SparkSession, root: str) -> DataFrame:
@@ -83,6 +109,7 @@ def publish_report_views_job(spark: SparkSession, root: str) -> DataFrame:
     parts = [f"SELECT '{v}' AS view_name, count(*) AS row_count FROM {v}" for v in (
         *VIEW_NAMES, "order_analysis", "customer_summary", "customer_order_patterns")]
     parts.append("SELECT 'recent_customer_report' AS view_name, count(*) AS row_count FROM recent_customer_report()")
+    parts.append("SELECT 'active_repeat_customers' AS view_name, count(*) AS row_count FROM active_repeat_customers()")
     return spark.sql(" UNION ALL ".join(parts))
 
 

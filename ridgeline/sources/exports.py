@@ -21,6 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ridgeline.schemas import SPECS, TableSpec
 
 
+def series(spark: SparkSession, first: int, last: int) -> DataFrame:
+    """Integers ``first..last``, both ends included, as column ``i``."""
+    return spark.range(first, last + 1).withColumnRenamed("id", "i")
+
+
 def export_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 

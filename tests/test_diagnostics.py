@@ -73,3 +73,13 @@ def test_dataset_size_from_storage_reads_only_lengths(spark, tmp_path):
     (tmp_path / "sub" / "b.bin").write_bytes(b"y" * 6000)
     row = d.dataset_size_from_storage(spark, str(tmp_path)).collect()[0]
     assert row["total_bytes"] == 11000 and row["size_pretty"] == "11 kB"
+
+
+def test_table_sizes_from_storage(spark, tmp_path):
+    wh = tmp_path / "warehouse"
+    (wh / "orders" / "version=0001").mkdir(parents=True)
+    (wh / "orders" / "version=0001" / "part-0.parquet").write_bytes(b"x" * 20000)
+    (wh / "customers").mkdir()
+    (wh / "customers" / "a.parquet").write_bytes(b"y" * 300)
+    rows = [tuple(r) for r in d.table_sizes_from_storage(spark, str(wh)).collect()]
+    assert rows == [("orders", 20000, 1, "20 kB"), ("customers", 300, 1, "300 bytes")]

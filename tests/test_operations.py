@@ -27,6 +27,15 @@ def test_views_answer_sql(spark):
     assert out["recent_customer_report"] == direct.count()
     got = spark.sql("SELECT * FROM recent_customer_report(30)").count()
     assert 0 < got <= out["recent_customer_report"]
+    ex = Exports(spark, data_dir("sf0.001"))
+    assert out["active_repeat_customers"] == reports.active_repeat_customers(ex.customers, ex.orders).count()
+    want = {r[0]: r[1] for r in reports.customer_lifetime_value(ex.customers, ex.orders).collect()}
+    some = sorted(want)[:5]
+    got_values = spark.sql(
+        "SELECT customer_id, customer_lifetime_value(customer_id) AS v FROM customers WHERE customer_id IN ("
+        + ",".join(map(str, some)) + ")").collect()
+    for r in got_values:
+        assert abs(r["v"] - want[r["customer_id"]]) < 1e-6 * max(1.0, abs(want[r["customer_id"]]))
 
 
 def test_nightly_run_writes_every_report(spark, fresh_warehouse):
