@@ -210,29 +210,36 @@ ORDER BY scans, o.table_name, o.object_name LIMIT 10
 # ---------------------------------------------------------------- column_profile
 
 
+def _stack(wide: DataFrame, cols: list[str], fields: list[str], keep: list[str] = ()) -> DataFrame:
+    """Turn one wide row of per-column measures into one row per column."""
+    pairs = ", ".join(f"'{c}', " + ", ".join(f"`{c}__{f}`" for f in fields) for c in cols)
+    return wide.selectExpr(*keep, f"stack({len(cols)}, {pairs}) AS (column_name, {', '.join(fields)})")
+
+
 def _profile(df: DataFrame, distinct_of) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        aggs += [
-            F.count(c).alias(f"{c}__n"),
-            distinct_of(c).alias(f"{c}__d"),
-            F.min(c).cast("string").alias(f"{c}__min"),
-            F.max(c).cast("string").alias(f"{c}__max"),
-        ]
-    wide = df.agg(*aggs)
-    stack = ", ".join(
-        f"'{c}', `{c}__n`, `{c}__d`, `{c}__min`, `{c}__max`" for c in df.columns
-    )
-    long = wide.selectExpr(
-        "_rows", f"stack({len(df.columns)}, {stack}) AS (column_name, _n, _d, min_value, max_value)"
+    """Counts, min and max in one typed aggregate; distinct values in a second
+    one. Kept apart because Spark plans exact distinct counts by expanding
+    every row once per distinct aggregate, and the other measures need not
+    ride along in that expansion."""
+    cols = df.columns
+    typed = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[
+            x
+            for c in cols
+            for x in (F.count(c).alias(f"{c}__n"), F.min(c).cast("string").alias(f"{c}__mn"), F.max(c).cast("string").alias(f"{c}__mx"))
+        ],
     )
-    return long.select(
+    distinct = df.agg(*[distinct_of(c).alias(f"{c}__d") for c in cols])
+    # Both sides hold one row per column of the table.
+    measures = _stack(typed, cols, ["n", "mn", "mx"], ["_rows"]).join(_stack(distinct, cols, ["d"]), "column_name")
+    return measures.select(
         "column_name",
         F.col("_rows").cast("long").alias("rows"),
-        (F.col("_rows") - F.col("_n")).cast("long").alias("nulls"),
-        F.col("_d").cast("long").alias("_d"),
-        "min_value",
-        "max_value",
+        (F.col("_rows") - F.col("n")).cast("long").alias("nulls"),
+        F.col("d").cast("long").alias("_d"),
+        F.col("mn").alias("min_value"),
+        F.col("mx").alias("max_value"),
     )
 
 
