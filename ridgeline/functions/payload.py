@@ -16,20 +16,37 @@ INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def keys(payload: Column) -> Column:
+    """Top-level keys of a complete JSON object; null for anything else."""
     return F.json_object_keys(payload)
 
 
-def integer_id(payload: Column) -> Column:
-    """The payload's integer id, or null when the payload is unusable."""
-    v = F.try_parse_json(payload)
+def parsed(payload: Column) -> Column:
+    """The payload as a variant (null when it is not valid JSON)."""
+    return F.try_parse_json(payload)
+
+
+def id_of(v: Column, key_list: Column) -> Column:
+    """The integer id of a parsed payload, or null when the payload is unusable."""
     id_type = F.schema_of_variant(F.try_variant_get(v, "$.id", "variant"))
-    usable = keys(payload).isNotNull() & id_type.isin(*INTEGER_TYPES)
+    usable = key_list.isNotNull() & id_type.isin(*INTEGER_TYPES)
     return F.when(usable, F.try_variant_get(v, "$.id", "bigint"))
 
 
+def integer_id(payload: Column) -> Column:
+    return id_of(parsed(payload), keys(payload))
+
+
+def has_key(key_list: Column, name: str) -> Column:
+    return F.coalesce(F.array_contains(key_list, F.lit(name)), F.lit(False))
+
+
+def value_of(v: Column, name: str, dtype: str) -> Column:
+    return F.try_variant_get(v, f"$.{name}", dtype)
+
+
 def has_field(payload: Column, name: str) -> Column:
-    return F.coalesce(F.array_contains(keys(payload), F.lit(name)), F.lit(False))
+    return has_key(keys(payload), name)
 
 
 def field(payload: Column, name: str, dtype: str) -> Column:
-    return F.try_variant_get(F.try_parse_json(payload), f"$.{name}", dtype)
+    return value_of(parsed(payload), name, dtype)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.dates import hour_start
-from ridgeline.functions.payload import field, has_field, integer_id
+from ridgeline.functions.payload import has_key, id_of, keys, parsed, value_of
 from ridgeline.functions.text import normalized
 from ridgeline.schemas import CUSTOMERS, ORDERS
 from ridgeline.session import warehouse_root
@@ -35,24 +35,27 @@ def _payload() -> Column:
 
 
 def with_checks(audit: DataFrame) -> DataFrame:
-    """Adds ``table_key``, ``op``, ``payload``, ``row_id`` and the first failing ``reason``."""
-    table_key = normalized("table_name")
-    rid = integer_id(_payload())
-    reason = (
-        F.when(_op() == "SELECT", F.lit(None))
-        .when(table_key.isNull() | ~table_key.isin(*KNOWN_TABLES), F.lit("unknown_table"))
-        .when(_op().isNull() | ~_op().isin(*CHANGES), F.lit("unknown_operation"))
-        .when(F.col("timestamp").isNull(), F.lit("null_timestamp"))
-        .when(rid.isNull(), F.lit("bad_payload"))
-    )
-    return audit.select(
+    """Adds ``table_key``, ``op``, ``payload``, the parsed payload ``_v`` and its
+    ``_keys``, ``row_id`` and the first failing ``reason``. Each payload is
+    parsed once; later steps read the parsed columns."""
+    base = audit.select(
         "*",
-        table_key.alias("table_key"),
+        normalized("table_name").alias("table_key"),
         _op().alias("op"),
         _payload().alias("payload"),
-        rid.alias("row_id"),
-        reason.cast("string").alias("reason"),
     )
+    base = base.withColumns({"_v": parsed(F.col("payload")), "_keys": keys(F.col("payload"))})
+    rid = id_of(F.col("_v"), F.col("_keys"))
+    base = base.withColumn("row_id", rid)
+    table_key, op = F.col("table_key"), F.col("op")
+    reason = (
+        F.when(op == "SELECT", F.lit(None))
+        .when(table_key.isNull() | ~table_key.isin(*KNOWN_TABLES), F.lit("unknown_table"))
+        .when(op.isNull() | ~op.isin(*CHANGES), F.lit("unknown_operation"))
+        .when(F.col("timestamp").isNull(), F.lit("null_timestamp"))
+        .when(F.col("row_id").isNull(), F.lit("bad_payload"))
+    )
+    return base.withColumn("reason", reason.cast("string"))
 
 
 def audit_event_quarantine(audit: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ def latest_changes(audit: DataFrame, table: str, fields: dict[str, str]) -> Data
     )
     carried = [F.col("timestamp"), F.col("audit_id"), F.col("op")]
     for name, dtype in fields.items():
-        carried += [has_field(F.col("payload"), name).alias(f"has_{name}"), field(F.col("payload"), name, dtype).alias(name)]
+        carried += [has_key(F.col("_keys"), name).alias(f"has_{name}"), value_of(F.col("_v"), name, dtype).alias(name)]
     best = checked.groupBy("row_id").agg(F.max(F.struct(*carried)).alias("_e"))
     out = [F.col("row_id"), F.col("_e.op").alias("op"), F.col("_e.timestamp").alias("event_ts")]
     for name in fields:
