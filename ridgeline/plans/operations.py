@@ -3,6 +3,8 @@ the stored sales summary and the views published to SQL callers."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeline.operators import mutate
@@ -148,16 +150,27 @@ def nightly_reports(ex: Exports, as_of: str) -> dict[str, DataFrame]:
     }
 
 
-def nightly_report_run(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def nightly_report_run(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, concurrent_reports: int = 4
+) -> DataFrame:
     """Run every report for ``as_of`` and commit each to its own folder
-    (``<warehouse>/reports/as_of=<date>/<report>``). Returns one row per report."""
+    (``<warehouse>/reports/as_of=<date>/<report>``). Returns one row per report.
+
+    Reports are independent, so up to ``concurrent_reports`` of them are
+    submitted at once from separate threads; Spark schedules their stages
+    side by side, which keeps a large cluster busy while one report's last
+    stage drains.
+    """
     ex = Exports(spark, root)
     base = f"{warehouse_root(spark)}/reports/as_of={as_of}"
-    done = []
-    for name, df in nightly_reports(ex, as_of).items():
+
+    def run(item):
+        name, df = item
         path = versioned.write_version(df, f"{base}/{name}")
-        rows = spark.read.parquet(path).count()
-        done.append((name, rows, path))
+        return name, spark.read.parquet(path).count(), path
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
+        done = list(pool.map(run, nightly_reports(ex, as_of).items()))
     return spark.createDataFrame(done, "report string, row_count long, path string")
 
 
@@ -177,9 +190,10 @@ def build_retail_database(
     for the first half of the orders, run the copy-and-delete churn and the
     address updates, and commit the final version of each table.
 
-    Churn and updates touch the first half of the orders, half of the
-    customers and a fifth of them respectively, as the reference workload does
-    at its default size. Returns per table the rows and versions committed.
+    Totals and order churn touch the first half of the orders, customer churn
+    half of the customers, and the address updates a quarter of the orders and
+    a fifth of the customers, in the proportions of the original workload at
+    its default size. Returns per table the rows and versions committed.
     """
     wh = warehouse_root(spark)
     specs = {"customers": CUSTOMERS, "products": PRODUCTS, "customer_orders": ORDERS, "order_items": ORDER_ITEMS}
@@ -191,20 +205,21 @@ def build_retail_database(
     items = generate.generate_order_items(spark, seed, n_items, n_orders, n_products)
     items = versioned.write_and_read_back(items, f"{wh}/order_items")
     products = versioned.write_and_read_back(products, f"{wh}/products")
+    orders = versioned.write_and_read_back(orders, f"{wh}/customer_orders")
+    customers = versioned.write_and_read_back(customers, f"{wh}/customers")
 
+    # The churn changes the data only through its net effect, so each table's
+    # chain of changes is committed once, as its final version.
     half_orders, half_customers = n_orders // 2, n_customers // 2
-    orders = versioned.write_and_read_back(mutate.recompute_order_totals(orders, items, half_orders), f"{wh}/customer_orders")
-    orders = versioned.write_and_read_back(mutate.clone_orders(orders, ORDERS, now, CLONE_NOTE, half_orders), f"{wh}/customer_orders")
-    orders = versioned.write_and_read_back(mutate.delete_orders_by_note(orders, CLONE_NOTE), f"{wh}/customer_orders")
-    orders = versioned.write_and_read_back(
-        mutate.set_order_addresses(orders, SHIPPING_TEXT, BILLING_TEXT, n_orders // 4), f"{wh}/customer_orders"
-    )
-    customers = versioned.write_and_read_back(customers, f"{wh}/customers")
-    customers = versioned.write_and_read_back(mutate.clone_customers(customers, CUSTOMERS, now, half_customers), f"{wh}/customers")
-    customers = versioned.write_and_read_back(mutate.delete_customers_like(customers), f"{wh}/customers")
-    customers = versioned.write_and_read_back(
-        mutate.extend_customer_addresses(customers, ADDRESS_SUFFIX, n_customers // 5), f"{wh}/customers"
-    )
+    orders = mutate.recompute_order_totals(orders, items, half_orders)
+    orders = mutate.clone_orders(orders, ORDERS, now, CLONE_NOTE, half_orders)
+    orders = mutate.delete_orders_by_note(orders, CLONE_NOTE)
+    orders = mutate.set_order_addresses(orders, SHIPPING_TEXT, BILLING_TEXT, n_orders // 4)
+    versioned.write_version(orders, f"{wh}/customer_orders")
+    customers = mutate.clone_customers(customers, CUSTOMERS, now, half_customers)
+    customers = mutate.delete_customers_like(customers)
+    customers = mutate.extend_customer_addresses(customers, ADDRESS_SUFFIX, n_customers // 5)
+    versioned.write_version(customers, f"{wh}/customers")
     out = []
     for name in specs:
         versions = versioned.committed_versions(spark, f"{wh}/{name}")

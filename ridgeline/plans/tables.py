@@ -7,6 +7,8 @@ Jobs read the export, compute the next version with the pure functions of
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,14 +181,14 @@ def curate(table: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame, Dat
     return good, bad, distinct
 
 
-def load_retail_tables(spark: SparkSession, root: str) -> DataFrame:
+def load_retail_tables(spark: SparkSession, root: str, concurrent_tables: int = 4) -> DataFrame:
     """Read the four raw exports under their declared schemas, drop exact
     repeats, quarantine rows breaking source constraints and commit one curated
-    table and one quarantine table per input."""
+    table and one quarantine table per input. Tables load side by side."""
     ex = Exports(spark, root)
     wh = warehouse_root(spark)
-    summaries = []
-    for name in RETAIL_TABLES:
+
+    def load(name: str):
         spec = SPECS[name]
         raw = ex.raw(name)
         good, bad, distinct = curate(raw, spec)
@@ -194,7 +196,10 @@ def load_retail_tables(spark: SparkSession, root: str) -> DataFrame:
         quarantined = versioned.write_and_read_back(bad, f"{wh}/quarantine/{name}")
         rows_read = raw.count()
         n_distinct = distinct.count()
-        summaries.append((name, rows_read, rows_read - n_distinct, quarantined.count(), written.count()))
+        return name, rows_read, rows_read - n_distinct, quarantined.count(), written.count()
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_tables)) as pool:
+        summaries = list(pool.map(load, RETAIL_TABLES))
     return spark.createDataFrame(
         summaries, "table_name string, rows_read long, repeats_dropped long, rows_quarantined long, rows_written long"
     )

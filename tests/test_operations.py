@@ -48,4 +48,4 @@ def test_build_database_ends_with_the_generated_sizes(spark, fresh_warehouse):
     out = {r[0]: (r[1], r[2]) for r in ops.build_retail_database(spark, 200, 20, 800, 2000).collect()}
     assert out["customers"][0] == 200 and out["customer_orders"][0] == 800
     assert out["order_items"][0] == 2000 and out["products"][0] == 20
-    assert out["customer_orders"][1] == 5 and out["customers"][1] == 5
+    assert out["customer_orders"][1] == 3 and out["customers"][1] == 3 and out["products"][1] == 2
