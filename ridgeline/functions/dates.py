@@ -28,14 +28,17 @@ def week_start(col: Column | str) -> Column:
 
 
 def hour_start(col: Column | str) -> Column:
+    """The hour at minute 0, computed on the zone-less value itself."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_trunc("hour", c).cast("timestamp_ntz")
+    return F.timestamp_add("HOUR", F.hour(c), F.to_date(c).cast("timestamp_ntz"))
 
 
 def cutoff(as_of: str | dt.date, days: int) -> Column:
     """Midnight of ``as_of - days``: "last N days" means strictly after it."""
     start = as_date(as_of) - dt.timedelta(days=days)
-    return F.lit(dt.datetime(start.year, start.month, start.day)).cast("timestamp_ntz")
+    # A text literal keeps the value zone-less; a Python datetime literal would
+    # pass through the session time zone.
+    return F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def in_last_days(col: Column | str, as_of: str | dt.date, days: int) -> Column:
@@ -48,9 +51,36 @@ def completed_years(start: Column, end: Column) -> Column:
     return F.timestamp_diff("YEAR", start, end)
 
 
+_DAY_US = 86_400_000_000
+
+
+def wall_micros(col: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, read off its
+    calendar fields, so no session time zone (and no daylight-saving gap) enters."""
+    c = F.col(col) if isinstance(col, str) else col
+    days = F.datediff(F.to_date(c), F.lit(dt.date(1970, 1, 1))).cast("long")
+    within = (
+        F.hour(c).cast("long") * F.lit(3_600_000_000)
+        + F.minute(c).cast("long") * F.lit(60_000_000)
+        + (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
+    )
+    return days * F.lit(_DAY_US) + within
+
+
+def from_wall_micros(micros: Column) -> Column:
+    """Inverse of ``wall_micros``: the zone-less timestamp at that offset."""
+    days = F.floor(micros / F.lit(_DAY_US)).cast("int")
+    rest = micros - days.cast("long") * F.lit(_DAY_US)
+    day = F.date_add(F.lit(dt.date(1970, 1, 1)), days)
+    hours = F.floor(rest / F.lit(3_600_000_000)).cast("int")
+    minutes = F.floor((rest % F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int")
+    seconds = ((rest % F.lit(60_000_000)).cast("decimal(16,0)") / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hours, minutes, seconds)
+
+
 def days_between(start: Column, end: Column) -> Column:
     """Exact difference in days as a double (seconds / 86,400)."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(86_400_000_000.0)
+    return (wall_micros(end) - wall_micros(start)) / F.lit(float(_DAY_US))
 
 
 def whole_days(from_ts: Column, as_of: str | dt.date) -> Column:
@@ -58,8 +88,6 @@ def whole_days(from_ts: Column, as_of: str | dt.date) -> Column:
     return F.datediff(F.lit(as_date(as_of)), F.to_date(from_ts))
 
 
-_EPOCH = "1970-01-01 00:00:00"
-
 
 def ntz_to_instant(col: Column | str) -> Column:
     """A zone-less timestamp as the instant whose UTC wall clock it shows.
@@ -68,12 +96,10 @@ def ntz_to_instant(col: Column | str) -> Column:
     independent of the session time zone, so windows stay aligned to the
     wall-clock hours of the data.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c))
+    return F.timestamp_micros(wall_micros(col))
 
 
 def instant_to_ntz(col: Column | str) -> Column:
     """Inverse of ``ntz_to_instant``."""
     c = F.col(col) if isinstance(col, str) else col
-    micros = F.unix_micros(c)
-    return F.timestamp_add("MICROSECOND", micros, F.lit(_EPOCH).cast("timestamp_ntz"))
+    return from_wall_micros(F.unix_micros(c))

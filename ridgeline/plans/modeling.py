@@ -133,7 +133,7 @@ def monthly_revenue_forecast(orders: DataFrame, horizon: int = 12) -> DataFrame:
     def with_features(df: DataFrame) -> DataFrame:
         return df.withColumns(
             {
-                "t": F.months_between("month", F.lit(first)).cast("double"),
+                "t": F.months_between("month", F.lit(str(first)).cast("timestamp_ntz")).cast("double"),
                 "moy": (F.month("month") - 1).cast("double"),
             }
         )
@@ -147,7 +147,9 @@ def monthly_revenue_forecast(orders: DataFrame, horizon: int = 12) -> DataFrame:
     )
     model = assemble.fit(with_features(history))
     future = spark.range(1, horizon + 1).select(
-        F.add_months(F.lit(last).cast("date"), F.col("id").cast("int")).cast("timestamp_ntz").alias("month")
+        F.add_months(F.lit(str(last)).cast("timestamp_ntz").cast("date"), F.col("id").cast("int"))
+        .cast("timestamp_ntz")
+        .alias("month")
     )
     return model.transform(with_features(future)).select("month", "forecast_revenue")
 

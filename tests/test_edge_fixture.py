@@ -124,3 +124,24 @@ def test_changes(fx):
                       5: Decimal("27.00"), 6: None, 7: Decimal("80.00")}
     assert mutate.delete_orders_by_note(o, "anything").count() == 7
     assert rows(mutate.delete_customers_like(c), "customer_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_time_measures_do_not_depend_on_the_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from ridgeline.functions.dates import days_between, hour_start, instant_to_ntz, ntz_to_instant
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 02:30 on this day does not exist in New York; zone-less values must not move.
+        df = spark.sql("SELECT timestamp_ntz'2024-03-10 02:30:00' AS t, timestamp_ntz'2024-11-03 01:59:00' AS u")
+        r = df.select(
+            instant_to_ntz(ntz_to_instant("t")).alias("back"),
+            hour_start("t").alias("hour"),
+            days_between(F.col("t"), F.col("u")).alias("days"),
+        ).collect()[0]
+        assert r["back"] == d("2024-03-10 02:30:00") and r["hour"] == d("2024-03-10 02:00:00")
+        assert abs(r["days"] - (237 + (23 * 60 + 29) / 1440)) < 1e-9
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
