@@ -11,6 +11,7 @@ much-changed row never gathers its events in one place.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,10 +82,11 @@ FROM c WHERE op IS DISTINCT FROM 'SELECT' AND (t IS NULL OR t NOT IN ('customers
 """
 
 
-def latest_changes(audit: DataFrame, table: str, fields: dict[str, str]) -> DataFrame:
+def latest_changes(audit: DataFrame, table: str, fields: dict[str, str], checked: bool = False) -> DataFrame:
     """Per row id of ``table``: the winning applicable event, with each field's
-    presence flag and value. Columns: row_id, op, event_ts, has_<f>, <f>."""
-    checked = with_checks(audit).filter(
+    presence flag and value. Columns: row_id, op, event_ts, has_<f>, <f>.
+    ``checked`` says the events already carry the columns of ``with_checks``."""
+    checked = (audit if checked else with_checks(audit)).filter(
         (F.col("table_key") == table) & F.col("reason").isNull() & F.col("op").isin(*CHANGES)
     )
     carried = [F.col("timestamp"), F.col("audit_id"), F.col("op")]
@@ -126,26 +128,34 @@ def apply_customer_changes(customers: DataFrame, audit: DataFrame) -> DataFrame:
     return merge_changes(customers, "customer_id", latest_changes(audit, "customers", CUSTOMER_FIELDS), list(CUSTOMER_FIELDS))
 
 
-def _publish(spark: SparkSession, table: str, merged: DataFrame, audit: DataFrame) -> DataFrame:
+def _publish(spark: SparkSession, table: str, base: DataFrame, key: str, audit: DataFrame, fields: dict) -> DataFrame:
+    """Commit the quarantine and the merged table from one pass of event checks.
+
+    The checked events feed both outputs, so they are kept (memory, then disk)
+    for the two writes instead of parsing every payload twice.
+    """
     wh = warehouse_root(spark)
-    rejected = with_checks(audit).filter(
-        F.col("reason").isNotNull() & (F.coalesce(F.col("table_key"), F.lit("")).isin(table, ""))
-    ).select("audit_id", "table_name", "operation", "timestamp", "reason")
-    write_and_read_back(rejected, f"{wh}/audit_quarantine_{table}")
-    return write_and_read_back(merged, f"{wh}/{table}")
+    checked = with_checks(audit).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected = checked.filter(
+            F.col("reason").isNotNull() & (F.coalesce(F.col("table_key"), F.lit("")).isin(table, ""))
+        ).select("audit_id", "table_name", "operation", "timestamp", "reason")
+        write_and_read_back(rejected, f"{wh}/audit_quarantine_{table}")
+        merged = merge_changes(base, key, latest_changes(checked, table, fields, checked=True), list(fields))
+        return write_and_read_back(merged, f"{wh}/{table}")
+    finally:
+        checked.unpersist()
 
 
 def apply_audit_changes_job(spark: SparkSession, root: str) -> DataFrame:
     """Merge order changes, write the new orders version and the quarantine."""
     ex = Exports(spark, root)
-    merged = apply_audit_changes(ex.orders, ex.audit)
-    return _publish(spark, ORDERS.name, merged, ex.audit)
+    return _publish(spark, ORDERS.name, ex.orders, "order_id", ex.audit, ORDER_FIELDS)
 
 
 def apply_customer_changes_job(spark: SparkSession, root: str) -> DataFrame:
     ex = Exports(spark, root)
-    merged = apply_customer_changes(ex.customers, ex.audit)
-    return _publish(spark, CUSTOMERS.name, merged, ex.audit)
+    return _publish(spark, CUSTOMERS.name, ex.customers, "customer_id", ex.audit, CUSTOMER_FIELDS)
 
 
 def _merge_sql(table: str, key: str, f1: str, t1: str, f2: str, t2: str, base: str) -> str:

@@ -17,6 +17,7 @@ from ridgeline.functions.dates import days_between, month_start, whole_days
 from ridgeline.functions.text import email_key, is_completed
 from ridgeline.operators.components import min_label_components
 from ridgeline.plans.common import DEFAULT_AS_OF
+from ridgeline.session import checkpoint_root
 from ridgeline.sources.exports import Exports
 
 # ------------------------------------------------------- customer_identity_links
@@ -86,7 +87,10 @@ def customer_value_segments(
     segment k holds the most valuable customers whatever the clustering's
     internal numbering.
     """
-    feats = customer_features(customers, orders, as_of)
+    # K-means passes over the features once per iteration; checkpointing them
+    # keeps the iterations from re-aggregating the orders each time.
+    checkpoint_root(customers.sparkSession)
+    feats = customer_features(customers, orders, as_of).checkpoint(eager=True)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_raw"),
