@@ -436,3 +436,47 @@ SELECT month, count(*)::BIGINT AS orders, count(*) FILTER (WHERE delay > 7)::BIG
   (count(*) FILTER (WHERE delay > 7))::DOUBLE / count(*) AS late_share, max(delay)::DOUBLE AS max_delay_days
 FROM d GROUP BY 1
 """
+
+# ------------------------------------------------------------ product_return_rates
+
+
+def product_return_rates(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Units sold and units returned (lines with negative quantity) per product
+    and order month, with the returned share of the sold units.
+
+    Lines count when their order exists and has a date; lines are reduced per
+    (order, product) before the join with the orders, which keeps the hot
+    product's lines from meeting the join one by one.
+    """
+    per_line = items.groupBy("order_id", "product_id").agg(
+        F.sum(F.when(F.col("quantity") > 0, F.col("quantity")).otherwise(0)).alias("_sold"),
+        F.sum(F.when(F.col("quantity") < 0, -F.col("quantity")).otherwise(0)).alias("_returned"),
+    )
+    dated = orders.filter(F.col("order_date").isNotNull()).select("order_id", month_start("order_date").alias("month"))
+    return (
+        per_line.join(dated, "order_id")
+        .groupBy("product_id", "month")
+        .agg(F.sum("_sold").cast("long").alias("units_sold"), F.sum("_returned").cast("long").alias("units_returned"))
+        .withColumn(
+            "return_rate",
+            F.when(F.col("units_sold") > 0, F.col("units_returned") / F.col("units_sold")),
+        )
+    )
+
+
+def product_return_rates_job(spark: SparkSession, root: str) -> DataFrame:
+    ex = Exports(spark, root)
+    items = ex.item_cols("order_id", "product_id", "quantity")
+    return product_return_rates(ex.order_cols("order_date"), items)
+
+
+PRODUCT_RETURN_RATES_SQL = """
+WITH o AS (SELECT DISTINCT * FROM customer_orders WHERE order_date IS NOT NULL),
+oi AS (SELECT DISTINCT * FROM order_items),
+r AS (SELECT oi.product_id, date_trunc('month', o.order_date) AS month,
+        sum(CASE WHEN oi.quantity > 0 THEN oi.quantity ELSE 0 END)::BIGINT AS units_sold,
+        sum(CASE WHEN oi.quantity < 0 THEN -oi.quantity ELSE 0 END)::BIGINT AS units_returned
+      FROM oi JOIN o ON oi.order_id = o.order_id GROUP BY 1, 2)
+SELECT product_id, month, units_sold, units_returned,
+  CASE WHEN units_sold > 0 THEN units_returned::DOUBLE / units_sold END AS return_rate FROM r
+"""

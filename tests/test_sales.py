@@ -18,6 +18,7 @@ CASES = [
     (s.order_total_reconciliation_job, s.ORDER_TOTAL_RECONCILIATION_SQL),
     (s.orphan_references_job, s.ORPHAN_REFERENCES_SQL),
     (s.late_arrival_report_job, s.LATE_ARRIVAL_REPORT_SQL),
+    (s.product_return_rates_job, s.PRODUCT_RETURN_RATES_SQL),
 ]
 
 
@@ -34,3 +35,16 @@ def test_pairs_are_found_at_a_low_threshold(spark):
     sql = s.PRODUCT_PAIR_AFFINITY_SQL.replace(">= 20", ">= 2")
     assert got.count() > 0
     assert_same(got, sql, root)
+
+
+def test_returns_are_counted_apart_from_sales(spark):
+    # Made-up lines: a sale, a return of the same product and an undated order.
+    orders = spark.createDataFrame(
+        [(1, "2024-05-03 10:00:00"), (2, "2024-05-20 00:00:00"), (3, None)], "order_id long, order_date string"
+    ).selectExpr("order_id", "cast(order_date as timestamp_ntz) order_date")
+    items = spark.createDataFrame(
+        [(1, 7, 4), (2, 7, -1), (2, 8, 0), (3, 7, 5)], "order_id long, product_id long, quantity int"
+    )
+    got = {r["product_id"]: (r["units_sold"], r["units_returned"], r["return_rate"])
+           for r in s.product_return_rates(orders, items).collect()}
+    assert got == {7: (4, 1, 0.25), 8: (0, 0, None)}
