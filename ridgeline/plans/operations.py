@@ -192,8 +192,7 @@ def build_retail_database(
 
     Totals and order churn touch the first half of the orders, customer churn
     half of the customers, and the address updates a quarter of the orders and
-    a fifth of the customers, in the proportions of the original workload at
-    its default size. Returns per table the rows and versions committed.
+    a fifth of the customers. Returns per table the rows and versions committed.
     """
     wh = warehouse_root(spark)
     specs = {"customers": CUSTOMERS, "products": PRODUCTS, "customer_orders": ORDERS, "order_items": ORDER_ITEMS}

@@ -21,7 +21,8 @@ from ridgeline.session import warehouse_root
 from ridgeline.sources import versioned
 from ridgeline.sources.exports import Exports, distinct_records
 
-# Texts the reference workload writes when it churns the tables.
+# Fixed texts the churn jobs write: the marker note on copied orders and the
+# padding appended to addresses.
 CLONE_NOTE = "DELETED ROW FOR BLOAT"
 # The marker the order exports carry on superseded copies.
 REMOVAL_NOTE = "superseded copy - remove"
