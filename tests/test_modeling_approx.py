@@ -137,3 +137,19 @@ def test_forecast_has_the_next_twelve_months(spark):
     fc = modeling.monthly_revenue_forecast_job(spark, data_dir("sf0.01")).orderBy("month").collect()
     assert len(fc) == 12 and str(fc[0]["month"]) == "2027-01-01 00:00:00"
     assert all(r["forecast_revenue"] is not None and math.isfinite(r["forecast_revenue"]) for r in fc)
+
+
+def test_forecast_beats_held_out_bounds(spark):
+    """Train on orders before 2026, forecast 2026, compare with what happened."""
+    orders = Exports(spark, data_dir("sf0.1")).order_cols("order_date", "status", "total_amount")
+    train = orders.filter(F.col("order_date") < F.lit("2026-01-01 00:00:00").cast("timestamp_ntz"))
+    forecast = {r["month"]: r["forecast_revenue"] for r in modeling.monthly_revenue_forecast(train, 12).collect()}
+    actual = {r["month"]: r["revenue"] for r in modeling.monthly_completed_revenue(orders).collect()}
+    months = [m for m in forecast if m in actual]
+    assert len(months) == 12
+    mape = sum(abs(forecast[m] - actual[m]) / actual[m] for m in months) / len(months)
+    same_month_last_year = sum(
+        abs(actual[m.replace(year=m.year - 1)] - actual[m]) / actual[m] for m in months
+    ) / len(months)
+    assert mape < 0.10
+    assert mape <= 1.25 * same_month_last_year
