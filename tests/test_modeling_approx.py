@@ -153,3 +153,16 @@ def test_forecast_beats_held_out_bounds(spark):
     ) / len(months)
     assert mape < 0.10
     assert mape <= 1.25 * same_month_last_year
+
+
+def test_identity_links_settle_on_a_long_chain(spark):
+    # Made-up customers: i and i+1 share an email when i is even, a phone when i is odd.
+    rows = []
+    for i in range(40, 0, -1):
+        email = f"c{i - (i % 2)}@x.org"
+        phone = f"555-000-{(i + 1) - ((i + 1) % 2):04d}"
+        rows.append((i, email, phone))
+    df = spark.createDataFrame(rows, "customer_id long, email string, phone string")
+    got = {r[0]: (r[1], r[2]) for r in modeling.customer_identity_links(df).collect()}
+    want = _brute_force_links(rows)
+    assert got == want and set(got.values()) == {(1, 40)}
