@@ -79,3 +79,8 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, members: str, spre
     last = F.when(F.col(members) > limit, parts - 1).otherwise(0)
     repeated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
     return split.drop("_parts").join(repeated, [key, "_salt"]).drop("_salt")
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """Mark narrow, stored rows for a broadcast join when there are at most ``rows``."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
