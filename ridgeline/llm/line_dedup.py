@@ -45,10 +45,19 @@ def segment_keys(line: Column, size: Column, edits: int) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
-    """Hashes of later lines (``hash``) within ``edits`` edits of their ``other`` line."""
-    wanted = stored(pairs.select("hash").union(pairs.select("other")).distinct())
-    texts = stored(lines.join(broadcast_if_small(wanted), "hash").groupBy("hash").agg(F.first("line").alias("line")))
+def _verified(pairs: DataFrame, first: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """Hashes of lines (``hash``) within ``edits`` edits of their ``other`` line.
+
+    Texts are taken from the place where a line first stands, as a common line
+    stands in very many."""
+    wanted = stored(first.join(pairs.select("hash").union(pairs.select("other")).distinct(), "hash").select("hash", "first.*"))
+    texts = stored(
+        lines.alias("l").join(
+            broadcast_if_small(wanted).alias("w"),
+            (F.col("l.hash") == F.col("w.hash")) & (F.col("l.line_no") == F.col("w.line_no"))
+            & F.col("l.doc_id").eqNullSafe(F.col("w.doc_id")),
+        ).groupBy("l.hash").agg(F.first("line").alias("line"))
+    )
     return (
         pairs.join(texts, "hash").join(texts.select(F.col("hash").alias("other"), F.col("line").alias("_line")), "other")
         .filter(F.levenshtein("line", "_line", edits) >= 0).select("hash").distinct()
@@ -66,29 +75,28 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> Da
     """
     lines = _lines(docs)
     place = F.struct(F.isnull("doc_id").alias("none"), "doc_id", "line_no")
-    distinct = lines.groupBy("hash", "line").agg(F.min(place).alias("first"))
+    places = lines.select("doc_id", "line_no", "hash")
+    first = stored(places.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")))
     size = F.char_length("line")
     met = (
-        distinct.filter(size >= least_chars)
-        .select("hash", "first", F.explode(segment_keys(F.col("line"), size, edits)).alias("key"))
+        lines.select("hash", "line").distinct().filter(size >= least_chars)
+        .select("hash", F.explode(segment_keys(F.col("line"), size, edits)).alias("key"))
         .withColumn("lines", F.count(F.lit(1)).over(Window.partitionBy("key")))
         .filter("lines > 1").drop("lines")
     )
-    met = stored(met)
+    met = stored(stored(met).join(first.drop("times"), "hash"))
     earliest = met.groupBy("key").agg(F.min(F.struct("first", "hash")).alias("best"))
     pairs = stored(
         met.join(earliest, "key").filter(F.col("hash") != F.col("best.hash"))
         .select("hash", F.col("best.hash").alias("other")).distinct()
     )
-    settled = stored(_verified(pairs, lines, edits))
+    settled = stored(_verified(pairs, first, lines, edits))
     open_ = met.join(settled, "hash", "left_anti")
     earlier = met.select("key", F.col("hash").alias("other"), F.col("first").alias("other_first"))
     rest = stored(
         open_.join(earlier, "key").filter("other_first < first").select("hash", "other").distinct().join(pairs, ["hash", "other"], "left_anti")
     )
-    near = stored(settled.union(_verified(rest, lines, edits)))
-    places = lines.select("doc_id", "line_no", "hash")
-    first = places.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
+    near = stored(settled.union(_verified(rest, first, lines, edits)))
     known = stored(
         first.join(near.withColumn("near", F.lit(True)), "hash", "left").filter("times > 1 or near")
         .select("hash", F.when(~F.coalesce("near", F.lit(False)), F.col("first")).alias("stays"))
