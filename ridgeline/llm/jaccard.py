@@ -30,29 +30,42 @@ from ridgeline.llm.shared import broadcast_if_small, join_groups, read_table, st
 FREQUENT_SHARE = 2.0**-20
 
 
-def _word_hashes(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
-    """A 64-bit hash of each word, the same in every process."""
-    if len(known) > 500_000:
-        known.clear()
-    for word in set(words).difference(known):
-        known[word] = xxh3_64_intdigest(word)
-    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+#: Random numbers for the bytes of a word, 0 for white space, and for their places in it.
+_BYTES = np.random.default_rng(8).integers(0, 1 << 64, 256, np.uint64)
+_BYTES[[9, 10, 11, 12, 13, 32]] = 0
+_PLACES = np.random.default_rng(9).integers(0, 1 << 63, 4096, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingles(text: str | None, width: int, known: dict[bytes, int]) -> np.ndarray:
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
+def _word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every process. A-Z count as lower case."""
+    data = np.frombuffer(text.encode("utf-8", "surrogatepass").lower(), np.uint8)
+    inside = _BYTES[data] != 0
+    begins = np.flatnonzero(inside & ~np.r_[False, inside[:-1]])
+    if not len(begins):
+        return np.empty(0, np.uint64)
+    data = data[begins[0] :]
+    begins -= begins[0]
+    place = np.arange(len(data)) - np.repeat(begins, np.diff(np.r_[begins, len(data)]))
+    return _mixed(np.add.reduceat(_BYTES[data] * _PLACES[place & 4095], begins))
+
+
+def shingles(text: str | None, width: int) -> np.ndarray:
     """Sorted hashes of the distinct ``width``-word shingles of a text.
 
-    A-Z count as lower case. A shorter text is one shingle, one without words none.
+    A shorter text is one shingle, one without words none.
     """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
+    hashes = _word_hashes(text or "")
+    if not len(hashes):
         return np.empty(0, np.int64)
-    hashes = _word_hashes(words, known)
-    width = min(width, len(words))
-    found = np.full(len(words) - width + 1, width, np.uint64)
+    width = min(width, len(hashes))
+    found = np.full(len(hashes) - width + 1, width, np.uint64)
     for i in range(width):
-        found = (found ^ hashes[i : len(words) - width + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
-        found ^= found >> np.uint64(29)
+        found = _mixed(found ^ hashes[i : len(hashes) - width + 1 + i])
     return np.unique(found.view(np.int64))
 
 
@@ -65,9 +78,8 @@ def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
         for batch in batches:
-            sets = [shingles(t.as_py(), width, known) for t in batch.column(0)]
+            sets = [shingles(t.as_py(), width) for t in batch.column(0)]
             found, times = np.unique(np.concatenate([*sets, np.empty(0, np.int64)]), return_counts=True)
             often = times >= max(2, times.sum() * FREQUENT_SHARE)
             total = pa.array([int(times.sum())] + [0] * int(often.sum()), pa.int64())
@@ -93,14 +105,13 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     seconds = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
         last, last_set = None, np.empty(0, np.int64)
         for batch in batches:
             linked = []
             for a, text_a, text_b in zip(batch.column(0), batch.column(2), batch.column(3), strict=True):
                 if a != last:
-                    last, last_set = a, shingles(text_a.as_py(), width, known)
-                other = shingles(text_b.as_py(), width, known)
+                    last, last_set = a, shingles(text_a.as_py(), width)
+                other = shingles(text_b.as_py(), width)
                 both = len(np.intersect1d(last_set, other, assume_unique=True))
                 linked.append(100 * both >= percent * (len(last_set) + len(other) - both))
             yield batch.select([0, 1]).filter(pc.equal(pa.array(linked, pa.bool_()), True))
@@ -123,11 +134,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     often, times = _frequent(docs, width)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = shingles(text.as_py(), width, known)
+                found = shingles(text.as_py(), width)
                 rank = np.zeros(len(found), np.int64)
                 if len(often) and len(found):
                     at = np.minimum(np.searchsorted(often, found), len(often) - 1)
@@ -141,9 +151,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
                 ["doc_id", "n_shingles", "whole", "prefix_hash", "prefix"],
             )
 
-    sets = docs.mapInArrow(prefixes, "doc_id long, n_shingles long, whole long, prefix_hash long, prefix array<long>")
+    sets = stored(docs.mapInArrow(prefixes, "doc_id long, n_shingles long, whole long, prefix_hash long, prefix array<long>"))
     # Equal sets are one class and equal prefixes of one size one group, each known by its smallest doc_id.
-    narrow = stored(sets.drop("prefix"))
+    narrow = sets.drop("prefix")
     classes = stored(
         narrow.filter("n_shingles > 0").groupBy("n_shingles", "prefix_hash", "whole")
         .agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("members"))
