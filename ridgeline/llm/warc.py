@@ -90,6 +90,10 @@ def parse_record(data: bytes, at: int) -> tuple[int, dict]:
     if head_end < 0:
         raise ValueError("header without end")
     head, start = _fields(data[at:head_end]), head_end + 4
+    lines = data[at:head_end].split(b"\r\n")[1:]
+    once = [n for n in (line.partition(b":")[0].lower() for line in lines) if n != b"warc-concurrent-to"]
+    if len(set(once)) < len(once) or any(b":" not in line for line in lines):
+        raise ValueError("header runs into another record")
     if not head.get("content-length", "").isdigit():
         raise ValueError("no length")
     end = start + int(head["content-length"])
