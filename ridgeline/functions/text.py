@@ -44,8 +44,8 @@ def size_pretty(col: Column | str) -> Column:
 
 # Pieces of a statement that do not change its shape.
 BLOCK_COMMENT = r"(?s)/\*.*?\*/"
-STRING_LITERAL = r"'(?:[^']|'')*'"
-NUMBER_LITERAL = r"(?<![A-Za-z0-9_])[0-9]+(?:\.[0-9]+)?(?![A-Za-z0-9_])"
+STRING_LITERAL = r"'[^']*+(?:''[^']*+)*+'"  # possessive: long literals need no stack
+NUMBER_LITERAL = r"(?<![A-Za-z0-9_])(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?![A-Za-z0-9_])"
 
 
 def statement_fingerprint(col: Column | str) -> Column:

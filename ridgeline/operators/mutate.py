@@ -100,7 +100,8 @@ def clone_customers(customers: DataFrame, spec: TableSpec, now, max_id: int = 25
 
 
 def delete_customers_like(customers: DataFrame, pattern: str = "%_dup") -> DataFrame:
-    return delete_where(customers, F.col("customer_name").like(pattern))
+    """``_`` and ``%`` are wildcards; there is no escape character."""
+    return delete_where(customers, F.col("customer_name").like(pattern.replace("\\", "\\\\")))
 
 
 def extend_customer_addresses(customers: DataFrame, suffix: str, max_id: int = 1000) -> DataFrame:

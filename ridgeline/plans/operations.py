@@ -147,6 +147,24 @@ def nightly_reports(ex: Exports, as_of: str) -> dict[str, DataFrame]:
         "stock_coverage": sales.stock_coverage(p, o, i, as_of),
         "customer_360": cust.customer_360(c, p, o, i, as_of),
         "customer_rfm_scores": cust.customer_rfm_scores(o, as_of),
+        "duplicate_emails": cust.duplicate_emails(c),
+        "inter_order_gaps": cust.inter_order_gaps(o),
+        "running_customer_spend": cust.running_customer_spend(o),
+        "cohort_retention": cust.cohort_retention(o),
+        "top_customers_by_state": cust.top_customers_by_state(c, o),
+        "order_amount_outliers": cust.order_amount_outliers(ex.orders),
+        "repeat_buyer_share": cust.repeat_buyer_share(o),
+        "customer_churn_flags": cust.customer_churn_flags(o, as_of),
+        "monthly_status_mix": sales.monthly_status_mix(o),
+        "payment_shipping_mix": sales.payment_shipping_mix(ex.orders),
+        "price_deviation": sales.price_deviation(p, i),
+        "discount_impact": sales.discount_impact(i),
+        "basket_size_distribution": sales.basket_size_distribution(i),
+        "product_pair_affinity": sales.product_pair_affinity(i),
+        "order_total_reconciliation": sales.order_total_reconciliation(o, i),
+        "orphan_references": sales.orphan_references(c, p, o, i),
+        "late_arrival_report": sales.late_arrival_report(ex.orders),
+        "product_return_rates": sales.product_return_rates(o, i),
     }
 
 

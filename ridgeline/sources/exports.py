@@ -31,7 +31,11 @@ def export_path(root: str, table: str) -> str:
 
 
 def scan_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Read a Parquet table under its declared schema (columns in spec order)."""
+    """Read a Parquet table under its declared schema (columns in spec order).
+    A file without one of the declared columns fails; it would read as nulls."""
+    missing = set(spec.names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks columns {sorted(missing)}")
     return spark.read.schema(spec.struct).parquet(path).select(*spec.names)
 
 

@@ -40,7 +40,16 @@ def test_views_answer_sql(spark):
 
 def test_nightly_run_writes_every_report(spark, fresh_warehouse):
     rows = ops.nightly_report_run(spark, data_dir("sf0.001")).collect()
-    assert len(rows) == 17 and all(r["path"].startswith(fresh_warehouse) for r in rows)
+    assert {r["report"] for r in rows} == {
+        "table_counts", "orders_per_customer", "monthly_revenue", "frequent_high_value_customers", "top_products",
+        "orders_above_customer_avg", "customer_report", "active_repeat_customers", "order_analysis", "customer_summary",
+        "customer_lifetime_value", "sales_summary", "customer_order_patterns", "category_monthly_sales", "stock_coverage",
+        "customer_360", "customer_rfm_scores", "duplicate_emails", "inter_order_gaps", "running_customer_spend",
+        "cohort_retention", "top_customers_by_state", "order_amount_outliers", "repeat_buyer_share", "customer_churn_flags",
+        "monthly_status_mix", "payment_shipping_mix", "price_deviation", "discount_impact", "basket_size_distribution",
+        "product_pair_affinity", "order_total_reconciliation", "orphan_references", "late_arrival_report", "product_return_rates",
+    }
+    assert all(r["path"].startswith(fresh_warehouse) for r in rows)
     assert {r["report"]: r["row_count"] for r in rows}["table_counts"] == 3
 
 
