@@ -128,6 +128,14 @@ def apply_customer_changes(customers: DataFrame, audit: DataFrame) -> DataFrame:
     return merge_changes(customers, "customer_id", latest_changes(audit, "customers", CUSTOMER_FIELDS), list(CUSTOMER_FIELDS))
 
 
+def set_aside(checked: DataFrame, table: str) -> DataFrame:
+    """The unusable events that may have been meant for ``table``: its own, and
+    those whose table name is missing or unknown, as with a misspelt one."""
+    return checked.filter(
+        F.col("reason").isNotNull() & ((F.col("reason") == "unknown_table") | (F.col("table_key") == table))
+    ).select("audit_id", "table_name", "operation", "timestamp", "reason")
+
+
 def _publish(spark: SparkSession, table: str, base: DataFrame, key: str, audit: DataFrame, fields: dict) -> DataFrame:
     """Commit the quarantine and the merged table from one pass of event checks.
 
@@ -137,10 +145,7 @@ def _publish(spark: SparkSession, table: str, base: DataFrame, key: str, audit:
     wh = warehouse_root(spark)
     checked = with_checks(audit).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejected = checked.filter(
-            F.col("reason").isNotNull() & (F.coalesce(F.col("table_key"), F.lit("")).isin(table, ""))
-        ).select("audit_id", "table_name", "operation", "timestamp", "reason")
-        write_and_read_back(rejected, f"{wh}/audit_quarantine_{table}")
+        write_and_read_back(set_aside(checked, table), f"{wh}/audit_quarantine_{table}")
         merged = merge_changes(base, key, latest_changes(checked, table, fields, checked=True), list(fields))
         return write_and_read_back(merged, f"{wh}/{table}")
     finally:

@@ -66,3 +66,19 @@ def test_apply_job_writes_versions_and_rerun_is_stable(spark, fresh_warehouse):
     versions = sorted(os.listdir(os.path.join(fresh_warehouse, "customer_orders")))
     assert versions == ["version=0001", "version=0002"]
     assert os.path.isdir(os.path.join(fresh_warehouse, "audit_quarantine_customer_orders"))
+
+
+def test_events_with_a_misspelt_table_name_are_set_aside(spark):
+    # Made-up events: a misspelt table, a missing one, another table's bad payload and a usable event.
+    events = spark.createDataFrame(
+        [
+            (1, "custmer_orders", "UPDATE", '{"id": 1}'),
+            (2, None, "UPDATE", '{"id": 1}'),
+            (3, "products", "UPDATE", "{"),
+            (4, "customer_orders", "UPDATE", '{"id": 1} x'),
+            (5, "customer_orders", "UPDATE", '{"id": 1}'),
+        ],
+        "audit_id long, table_name string, operation string, new_data string",
+    ).selectExpr("*", "'u' user_name", "timestamp_ntz'2024-02-01 00:00:00' timestamp", "cast(null as string) old_data")
+    got = {r["audit_id"]: r["reason"] for r in a.set_aside(a.with_checks(events), "customer_orders").collect()}
+    assert got == {1: "unknown_table", 2: "unknown_table", 4: "bad_payload"}
