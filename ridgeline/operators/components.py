@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridgeline.operators.spread import join_spread
 from ridgeline.session import checkpoint_root
 
 
@@ -29,7 +30,7 @@ def min_label_components(records: DataFrame, memberships: DataFrame, node: str,
     labels = records.select(node, F.col(node).alias("component")).checkpoint(eager=True)
     while True:
         key_labels = members.join(labels, node).groupBy(key).agg(F.min("component").alias("_kl"))
-        offered = members.join(key_labels, key).groupBy(node).agg(F.min("_kl").alias("_offer"))
+        offered = join_spread(members, key_labels, key, node).groupBy(node).agg(F.min("_kl").alias("_offer"))
         stepped = labels.join(offered, node, "left").select(
             node, F.least("component", F.coalesce("_offer", "component")).alias("component"), F.col("component").alias("_old")
         )
