@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
+from ridgeline.functions.dates import cutoff
 from ridgeline.functions.text import normalized, size_pretty, statement_fingerprint
+from ridgeline.plans.common import DEFAULT_AS_OF
 from ridgeline.sources.exports import Exports
 
 TABLE_PREFIX = r"^warehouse/([^/]+)/"
@@ -331,6 +333,44 @@ SELECT {FINGERPRINT_SQL} AS fingerprint, count(*)::BIGINT AS calls, count(DISTIN
 FROM statement_log WHERE query IS NOT NULL GROUP BY 1
 """
 
+# ----------------------------------------------------------- statement_slowdowns
+
+
+def statement_slowdowns(statements: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """Mean time of each statement shape in the last ``days`` days before
+    ``as_of`` against all time before, and what the difference costs."""
+    recent = F.col("started_at") >= cutoff(as_of, days)
+    return (
+        statements.filter(F.col("query").isNotNull() & F.col("exec_ms").isNotNull() & (F.col("started_at") < cutoff(as_of, 0)))
+        .groupBy(statement_fingerprint("query").alias("fingerprint"))
+        .agg(
+            F.count_if(recent).alias("recent_calls"),
+            F.count_if(~recent).alias("earlier_calls"),
+            F.avg(F.when(recent, F.col("exec_ms"))).alias("recent_mean_ms"),
+            F.avg(F.when(~recent, F.col("exec_ms"))).alias("earlier_mean_ms"),
+        )
+        .filter((F.col("recent_calls") > 0) & (F.col("earlier_calls") > 0))
+        .withColumn("slowdown", F.try_divide("recent_mean_ms", "earlier_mean_ms"))
+        .withColumn("extra_ms", F.col("recent_calls") * (F.col("recent_mean_ms") - F.col("earlier_mean_ms")))
+    )
+
+
+def statement_slowdowns_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    return statement_slowdowns(Exports(spark, root).statements, as_of, days)
+
+
+STATEMENT_SLOWDOWNS_SQL = f"""
+WITH s AS (SELECT {FINGERPRINT_SQL} AS fingerprint, exec_ms, started_at >= TIMESTAMP '2026-12-25' AS recent
+           FROM statement_log WHERE query IS NOT NULL AND exec_ms IS NOT NULL AND started_at < TIMESTAMP '2027-01-01'),
+m AS (SELECT fingerprint, (count(*) FILTER (WHERE recent))::BIGINT AS recent_calls,
+        (count(*) FILTER (WHERE NOT recent))::BIGINT AS earlier_calls,
+        avg(exec_ms) FILTER (WHERE recent) AS recent_mean_ms, avg(exec_ms) FILTER (WHERE NOT recent) AS earlier_mean_ms
+      FROM s GROUP BY 1)
+SELECT *, recent_mean_ms / nullif(earlier_mean_ms, 0) AS slowdown,
+  recent_calls * (recent_mean_ms - earlier_mean_ms) AS extra_ms
+FROM m WHERE recent_calls > 0 AND earlier_calls > 0
+"""
+
 # --------------------------------------------------------- table_version_growth
 
 

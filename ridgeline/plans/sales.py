@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.dates import days_between, in_last_days, month_start
 from ridgeline.functions.money import exact_mean, money_sum, net_amount, round_cents
 from ridgeline.functions.text import normalized
+from ridgeline.operators.keys import positions
 from ridgeline.plans.common import DEFAULT_AS_OF
 from ridgeline.sources.exports import Exports
 
@@ -480,3 +481,78 @@ r AS (SELECT oi.product_id, date_trunc('month', o.order_date) AS month,
 SELECT product_id, month, units_sold, units_returned,
   CASE WHEN units_sold > 0 THEN units_returned::DOUBLE / units_sold END AS return_rate FROM r
 """
+
+# ---------------------------------------------------------- product_restock_alerts
+
+
+def product_restock_alerts(
+    products: DataFrame, orders: DataFrame, items: DataFrame, terms: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = 30
+) -> DataFrame:
+    """Products that would sell out before their supplier delivers, with the
+    fewest units that close the gap at the rate of the last ``days`` days."""
+    lacking = F.col("units_sold") * F.col("lead_time_days") - F.col("stock_quantity").cast("long") * F.lit(days)
+    return (
+        stock_coverage(products, orders, items, as_of, days)
+        .join(terms.select("product_id", "supplier_name", "lead_time_days"), "product_id")
+        .filter((F.col("units_sold") > 0) & (lacking > 0))
+        .select(
+            "product_id", "supplier_name", "stock_quantity", "units_sold", "days_of_cover", "lead_time_days",
+            F.ceil(lacking / F.lit(days)).alias("units_to_reorder"),
+        )
+    )
+
+
+def product_restock_alerts_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    ex = Exports(spark, root)
+    items = ex.item_cols("order_id", "product_id", "quantity")
+    return product_restock_alerts(ex.products, ex.order_cols("order_date"), items, ex.raw("supply_terms"), as_of, days)
+
+
+PRODUCT_RESTOCK_ALERTS_SQL = f"""
+SELECT c.product_id, t.supplier_name, c.stock_quantity, c.units_sold, c.days_of_cover, t.lead_time_days,
+  ceil((c.units_sold * t.lead_time_days - c.stock_quantity * 30) / 30.0)::BIGINT AS units_to_reorder
+FROM ({STOCK_COVERAGE_SQL}) c JOIN supply_terms t ON c.product_id = t.product_id
+WHERE c.units_sold > 0 AND c.stock_quantity * 30 < c.units_sold * t.lead_time_days
+"""
+
+# ----------------------------------------------------------- shipping_method_delay
+
+
+def shipping_method_delay(orders: DataFrame) -> DataFrame:
+    """Days from the order date to the order's arrival, per shipping method.
+
+    For an exact median, orders are numbered by method and delay and the middle
+    ones looked up, so no task has to hold all delays of a method.
+    """
+    delay = days_between(F.col("order_date"), F.col("created_at"))
+    numbered = positions(
+        orders.filter(F.col("order_date").isNotNull()).select("shipping_method", delay.alias("_delay")),
+        [F.col("shipping_method"), F.col("_delay")], "_at",
+    )
+    totals = numbered.groupBy(F.col("shipping_method").alias("_method")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("_delay").alias("avg_delay_days"),
+        F.max("_delay").alias("max_delay_days"),
+        F.min("_at").alias("_first"),
+    )
+    twice = (F.col("_at") - F.col("_first")) * 2
+    return (
+        numbered.join(totals, F.col("shipping_method").eqNullSafe(F.col("_method")))
+        .filter(twice.between(F.col("orders") - 2, F.col("orders")))
+        .groupBy("shipping_method", "orders", "avg_delay_days", "max_delay_days")
+        .agg(F.avg("_delay").alias("median_delay_days"))
+        .select("shipping_method", "orders", "avg_delay_days", "median_delay_days", "max_delay_days")
+    )
+
+
+def shipping_method_delay_job(spark: SparkSession, root: str) -> DataFrame:
+    return shipping_method_delay(Exports(spark, root).order_cols("order_date", "created_at", "shipping_method"))
+
+
+SHIPPING_METHOD_DELAY_SQL = """
+WITH o AS (SELECT DISTINCT * FROM customer_orders WHERE order_date IS NOT NULL),
+d AS (SELECT shipping_method, (epoch_us(created_at) - epoch_us(order_date)) / 86400000000.0 AS delay FROM o)
+SELECT shipping_method, count(*)::BIGINT AS orders, avg(delay)::DOUBLE AS avg_delay_days,
+  median(delay)::DOUBLE AS median_delay_days, max(delay)::DOUBLE AS max_delay_days
+FROM d GROUP BY 1
+"""

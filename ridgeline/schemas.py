@@ -183,6 +183,17 @@ TABLE_FILES = TableSpec(
     ),
 )
 
+SUPPLY_TERMS = TableSpec(
+    "supply_terms",
+    "product_id",
+    (
+        Column("product_id", T.LongType(), not_null=True),
+        Column("supplier_name", T.StringType()),
+        Column("lead_time_days", T.IntegerType()),
+        Column("updated_at", TS, not_null=True),
+    ),
+)
+
 SPECS: dict[str, TableSpec] = {
     s.name: s
     for s in (
@@ -195,6 +206,7 @@ SPECS: dict[str, TableSpec] = {
         DB_OBJECTS,
         OBJECT_SCANS,
         TABLE_FILES,
+        SUPPLY_TERMS,
     )
 }
 

@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = [
     "customers", "products", "customer_orders", "order_items", "audit_log",
-    "statement_log", "db_objects", "object_scans", "table_files",
+    "statement_log", "db_objects", "object_scans", "table_files", "supply_terms",
 ]
 
 

@@ -16,6 +16,7 @@ CASES = [
     (d.least_used_objects_job, d.LEAST_USED_OBJECTS_SQL, True),
     (d.column_profile_job, d.COLUMN_PROFILE_SQL, False),
     (d.statement_fingerprints_job, d.STATEMENT_FINGERPRINTS_SQL, False),
+    (d.statement_slowdowns_job, d.STATEMENT_SLOWDOWNS_SQL, False),
     (d.table_version_growth_job, d.TABLE_VERSION_GROWTH_SQL, False),
     (d.table_health_job, d.TABLE_HEALTH_SQL, True),
 ]

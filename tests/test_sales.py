@@ -19,6 +19,8 @@ CASES = [
     (s.orphan_references_job, s.ORPHAN_REFERENCES_SQL),
     (s.late_arrival_report_job, s.LATE_ARRIVAL_REPORT_SQL),
     (s.product_return_rates_job, s.PRODUCT_RETURN_RATES_SQL),
+    (s.product_restock_alerts_job, s.PRODUCT_RESTOCK_ALERTS_SQL),
+    (s.shipping_method_delay_job, s.SHIPPING_METHOD_DELAY_SQL),
 ]
 
 
