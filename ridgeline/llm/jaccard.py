@@ -15,6 +15,7 @@ pairs of groups not yet connected, is expanded to members and compared in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,28 +31,39 @@ from ridgeline.llm.shared import broadcast_if_small, join_groups, read_table, st
 FREQUENT_SHARE = 2.0**-20
 
 
-#: Random numbers for the bytes of a word, 0 for white space, and for their places in it.
+#: Random numbers for the bytes of a word, 0 for white space.
 _BYTES = np.random.default_rng(8).integers(0, 1 << 64, 256, np.uint64)
 _BYTES[[9, 10, 11, 12, 13, 32]] = 0
-_PLACES = np.random.default_rng(9).integers(0, 1 << 63, 4096, np.uint64) * np.uint64(2) + np.uint64(1)
+#: A byte counts by its place: times this base to the power of the place.
+_BASE = 0x9E3779B97F4A7C15
+_UNBASE = pow(_BASE, -1, 1 << 64)
+
+
+@lru_cache(maxsize=1)
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, from 0 on."""
+    up, down = np.full(length, _BASE, np.uint64), np.full(length, _UNBASE, np.uint64)
+    up[0] = down[0] = 1
+    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
-    hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
+    hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(_BASE)
     return hashes ^ (hashes >> np.uint64(32))
 
 
 def _word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of each word, the same in every process. A-Z count as lower case."""
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass").lower(), np.uint8)
-    inside = _BYTES[data] != 0
-    begins = np.flatnonzero(inside & ~np.r_[False, inside[:-1]])
-    if not len(begins):
-        return np.empty(0, np.uint64)
-    data = data[begins[0] :]
-    begins -= begins[0]
-    place = np.arange(len(data)) - np.repeat(begins, np.diff(np.r_[begins, len(data)]))
-    return _mixed(np.add.reduceat(_BYTES[data] * _PLACES[place & 4095], begins))
+    """A 64-bit hash of each word, the same in every process. A-Z count as lower case.
+
+    One running sum over the text gives every word's hash as a difference,
+    divided by the power at which the word begins.
+    """
+    values = _BYTES[np.frombuffer(b" %b " % text.encode("utf-8", "surrogatepass").lower(), np.uint8)]
+    edges = np.flatnonzero(np.diff(values != 0))
+    # Table sizes are powers of two, so texts of like length share one.
+    up, down = _powers(max(1 << 16, 1 << len(values).bit_length()))
+    sums = np.cumsum(values * up[: len(values)], dtype=np.uint64)[edges]
+    return _mixed((sums[1::2] - sums[::2]) * down[edges[::2]])
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
@@ -65,8 +77,10 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     width = min(width, len(hashes))
     found = np.full(len(hashes) - width + 1, width, np.uint64)
     for i in range(width):
-        found = _mixed(found ^ hashes[i : len(hashes) - width + 1 + i])
-    return np.unique(found.view(np.int64))
+        found *= np.uint64(_UNBASE)
+        found += hashes[i : len(hashes) - width + 1 + i]
+    found = np.sort(_mixed(found).view(np.int64))
+    return found[np.concatenate(([True], found[1:] != found[:-1]))]
 
 
 def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
