@@ -7,9 +7,15 @@ shingles. Frequent shingles come last in that order, so that a passage found in
 many documents hardly brings any together.
 
 Documents with the same prefix and size form one group, and only groups meet in
-the join. Each group is first compared to the smallest one it meets for a
-shingle. This joins most near copies, however many there are. What is left,
-pairs of groups not yet connected, is expanded to members and compared in full.
+the join. A pair goes on only if enough shingles follow the shared one in both
+sets to reach the threshold. Each group is first compared to the smallest one it
+meets for a shingle. This joins most near copies, however many there are. What is
+left, pairs of groups not yet connected, is expanded to members.
+
+Texts are compared in full, but only where a short record of both sets allows a
+link: it tells for each bucket of shingles, two to four for every shingle,
+whether the number in it is odd. Sets whose records differ in h buckets differ in
+at least h shingles.
 """
 
 from __future__ import annotations
@@ -20,7 +26,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -111,6 +117,37 @@ def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     return rows.column("shingle").to_numpy(), rows.column("times").to_numpy()
 
 
+def _enough(common: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets with ``sizes`` shingles in total and ``common`` ones in both link."""
+    return common * (100 + percent) >= sizes * percent
+
+
+def _parity(found: np.ndarray) -> np.ndarray:
+    """One bit for each bucket of shingles: whether it holds an odd number."""
+    buckets = max(64, 1 << (2 * len(found)).bit_length())
+    return np.packbits((np.bincount(found & (buckets - 1), minlength=buckets) & 1).astype(bool)).view(np.int64)
+
+
+def _folded(parity: Column, other: Column) -> Column:
+    """A record with twice the buckets of ``other`` brought to the same buckets."""
+    half = F.size(other)
+    halves = F.zip_with(F.slice(parity, 1, half), F.slice(parity, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(parity) > half, halves).otherwise(parity)
+
+
+def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes whose parities leave room for a link. Their
+    sizes must be near enough for one, so that one folding makes records alike."""
+    first, second = (
+        classes.select(F.col("class_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab"
+    )
+    one, two = F.col("parity_a"), F.col("parity_b")
+    bits = F.zip_with(_folded(one, two), _folded(two, one), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    sizes = F.col("n_a") + F.col("n_b")
+    common = (sizes - F.aggregate(bits, F.lit(0), lambda total, x: total + x)) / 2
+    return stored(pairs.join(first, "a").join(second, "b").filter(_enough(common, sizes, percent)).select("a", "b"))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of doc_ids whose texts are similar enough."""
     wanted = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
@@ -158,19 +195,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
                     rank = np.where(often[at] == found, times[at], 0)
                 length = len(found) - (percent * len(found) + 99) // 100 + 1 if len(found) else 0
                 prefix = found[np.lexsort((found, rank))][:length]
-                rows.append((doc_id, len(found), _digest(found), _digest(prefix), prefix))
-            columns = list(zip(*rows, strict=True)) or [()] * 5
+                rows.append((doc_id, len(found), _digest(found), _digest(prefix), prefix, _parity(found)))
+            columns = list(zip(*rows, strict=True)) or [()] * 6
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.list_(pa.int64())], strict=True)],
-                ["doc_id", "n_shingles", "whole", "prefix_hash", "prefix"],
+                [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.list_(pa.int64())] * 2, strict=True)],
+                ["doc_id", "n_shingles", "whole", "prefix_hash", "prefix", "parity"],
             )
 
-    sets = stored(docs.mapInArrow(prefixes, "doc_id long, n_shingles long, whole long, prefix_hash long, prefix array<long>"))
+    kinds = "doc_id long, n_shingles long, whole long, prefix_hash long, prefix array<long>, parity array<long>"
+    sets = stored(docs.mapInArrow(prefixes, kinds))
     # Equal sets are one class and equal prefixes of one size one group, each known by its smallest doc_id.
-    narrow = sets.drop("prefix")
+    narrow = sets.drop("prefix", "parity")
     classes = stored(
-        narrow.filter("n_shingles > 0").groupBy("n_shingles", "prefix_hash", "whole")
-        .agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("members"))
+        sets.filter("n_shingles > 0").groupBy("n_shingles", "prefix_hash", "whole")
+        .agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("members"), F.first("parity").alias("parity"))
     )
     groups = stored(classes.groupBy("n_shingles", "prefix_hash").agg(F.min("class_id").alias("group_id")))
     grouped = stored(classes.join(groups, ["n_shingles", "prefix_hash"]).select("class_id", "group_id", "n_shingles"))
@@ -178,18 +216,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     leads = groups.select(F.col("group_id").alias("doc_id"))
     postings = (
         sets.select("doc_id", "n_shingles", "prefix").join(broadcast_if_small(leads, 500_000), "doc_id")
-        .select(F.explode("prefix").alias("shingle"), F.col("doc_id").alias("group_id"), F.col("n_shingles").cast("int").alias("n"))
+        .select(F.posexplode("prefix").alias("at", "shingle"), F.col("doc_id").alias("group_id"), F.col("n_shingles").alias("n"))
+        .select("shingle", "group_id", "n", (F.col("n") - F.col("at")).alias("left"))
     )
     met = stored(
-        postings.withColumn("least", F.min("group_id").over(Window.partitionBy("shingle")))
-        .withColumn("most", F.max("group_id").over(Window.partitionBy("shingle"))).filter("least < most").drop("most")
+        postings.withColumn("least", F.min(F.struct("group_id", "n", "left")).over(Window.partitionBy("shingle")))
+        .withColumn("most", F.max("group_id").over(Window.partitionBy("shingle"))).filter("least.group_id < most").drop("most")
     )
-    fits = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     first = stored(
-        met.filter("group_id != least").select(F.col("least").alias("a"), F.col("group_id").alias("b"))
+        met.filter("group_id != least.group_id")
+        .filter(_enough(F.least("left", "least.left"), F.col("n") + F.col("least.n"), percent))
+        .select(F.col("least.group_id").alias("a"), F.col("group_id").alias("b"))
         .union(grouped.filter("class_id != group_id").select("group_id", "class_id")).distinct()
     )
-    links = _verified(first, docs, width, percent)
+    links = _verified(_possible(first, classes, percent), docs, width, percent)
 
     joined = components(links)
     labels = stored(
@@ -200,20 +240,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     spread = met.join(spans, "group_id")
     open_ = stored(
         spread.join(spread.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h")).filter("l < h"), "shingle")
-        .select("shingle", "group_id", "n", "low", "high")
+        .select("shingle", "group_id", "n", "left", "low", "high")
     )
-    other = open_.select(
-        "shingle", F.col("group_id").alias("other_id"), F.col("n").alias("m"), F.col("low").alias("low2"), F.col("high").alias("high2")
+    # The smaller set of a pair must hold the shingle early enough for its own size, which thins out common passages.
+    other = open_.filter(_enough(F.col("left"), 2 * F.col("n"), percent)).select(
+        "shingle", F.col("group_id").alias("other_id"), F.col("n").alias("m"), F.col("left").alias("left2"),
+        F.col("low").alias("low2"), F.col("high").alias("high2"),
     )
+    smaller = F.struct("m", "other_id") < F.struct("n", "group_id")
     apart = F.least("low", "low2") < F.greatest("high", "high2")
-    group_pairs = open_.join(other, "shingle").filter("group_id < other_id").filter(fits & apart).select("group_id", "other_id").distinct()
+    group_pairs = (
+        open_.join(other, "shingle").filter(smaller & apart & _enough(F.least("left", "left2"), F.col("n") + F.col("m"), percent))
+        .select("group_id", "other_id").distinct()
+    )
     inside = spans.filter("low < high").select("group_id", F.col("group_id").alias("other_id"))
     second = labels.select(F.col("group_id").alias("other_id"), F.col("class_id").alias("b"), F.col("component").alias("component_b"))
-    rest = stored(
+    rest = (
         group_pairs.union(inside).join(labels, "group_id").join(second, "other_id")
         .filter((F.col("component") != F.col("component_b")) & (F.col("class_id") != F.col("b")))
         .select(F.least("class_id", "b").alias("a"), F.greatest("class_id", "b").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
     )
+    rest = _possible(rest, classes, percent)
     if not rest.isEmpty():
         joined = components(links.union(_verified(rest, docs, width, percent)))
     final = stored(
