@@ -165,6 +165,8 @@ def nightly_reports(ex: Exports, as_of: str) -> dict[str, DataFrame]:
         "orphan_references": sales.orphan_references(c, p, o, i),
         "late_arrival_report": sales.late_arrival_report(ex.orders),
         "product_return_rates": sales.product_return_rates(o, i),
+        "product_restock_alerts": sales.product_restock_alerts(p, o, i, ex.raw("supply_terms"), as_of),
+        "shipping_method_delay": sales.shipping_method_delay(ex.orders),
     }
 
 

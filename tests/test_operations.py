@@ -48,6 +48,7 @@ def test_nightly_run_writes_every_report(spark, fresh_warehouse):
         "cohort_retention", "top_customers_by_state", "order_amount_outliers", "repeat_buyer_share", "customer_churn_flags",
         "monthly_status_mix", "payment_shipping_mix", "price_deviation", "discount_impact", "basket_size_distribution",
         "product_pair_affinity", "order_total_reconciliation", "orphan_references", "late_arrival_report", "product_return_rates",
+        "product_restock_alerts", "shipping_method_delay",
     }
     assert all(r["path"].startswith(fresh_warehouse) for r in rows)
     assert {r["report"]: r["row_count"] for r in rows}["table_counts"] == 3
