@@ -75,6 +75,22 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert got == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_near_duplicates_with_a_common_passage(spark):
+    """Texts of many sizes around one passage: links depend on how much each adds."""
+    passage = [f"w{i}" for i in range(60)]
+    texts = {n: passage[: 60 - n % 7] + [f"own{n % 23}x{i}" for i in range(n % 31)] for n in range(90)}
+    sets = {n: {tuple(t[i : i + 5]) for i in range(len(t) - 4)} for n, t in texts.items()}
+    label = dict.fromkeys(sets)
+    for n in sets:
+        found = {n}
+        while new := {j for i in found for j in sets if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])} - found:
+            found |= new
+        label[n] = min(found)
+    assert len(set(label.values())) > 1
+    docs = spark.createDataFrame([(n, " ".join(t)) for n, t in texts.items()], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs).collect()} == label
+
+
 def test_repeated_lines(spark):
     base = "a line with enough characters to compare"
     docs = spark.createDataFrame([(2, base + "!\n\nshort"), (1, base), (3, "shore\nshort"), (4, None)], "doc_id long, text string")
