@@ -64,17 +64,18 @@ def insert_select(
 # ------------------------------------------------------------------ the changes
 
 
-def recompute_order_totals(orders: DataFrame, items: DataFrame, max_id: int = 10000) -> DataFrame:
-    """Totals of orders up to ``max_id`` become the discounted sum of their lines
-    (lines with unknown discount left out, 0.00 with no counted line), rounded
-    once. A total that does not fit ``decimal(10,2)`` fails the job."""
-    counted = items.filter(F.col("order_id") <= max_id).filter(F.col("discount").isNotNull())
+def recompute_order_totals(orders: DataFrame, items: DataFrame, max_id: int | None = None) -> DataFrame:
+    """Totals of all orders, or of those up to ``max_id``, become the discounted sum
+    of their lines (lines with unknown discount left out, 0.00 with no counted
+    line), rounded once. A total that does not fit ``decimal(10,2)`` fails the job."""
+    covered = F.lit(True) if max_id is None else F.col("order_id") <= max_id
+    counted = items.filter(covered).filter(F.col("discount").isNotNull())
     sums = counted.groupBy("order_id").agg(
         F.sum(net_amount(F.col("quantity"), F.col("unit_price"), F.col("discount"))).alias("_sum")
     )
     new_total = round_cents(F.coalesce(F.col("_sum"), F.lit(0)), 38).cast("decimal(10,2)")
     joined = orders.join(sums, "order_id", "left")
-    return update_where(joined, F.col("order_id") <= max_id, {"total_amount": new_total}).select(*orders.columns)
+    return update_where(joined, covered, {"total_amount": new_total}).select(*orders.columns)
 
 
 def clone_orders(orders: DataFrame, spec: TableSpec, now, note: str, max_id: int = 10000) -> DataFrame:

@@ -206,13 +206,13 @@ def build_retail_database(
     seed: int = 42,
     now: str = DEFAULT_NOW,
 ) -> DataFrame:
-    """Create the four tables, fill them with generated rows, derive order totals
-    for the first half of the orders, run the copy-and-delete churn and the
-    address updates, and commit the final version of each table.
+    """Create the four tables, fill them with generated rows, derive all order
+    totals, run the copy-and-delete churn and the address updates, and commit the
+    final version of each table.
 
-    Totals and order churn touch the first half of the orders, customer churn
-    half of the customers, and the address updates a quarter of the orders and
-    a fifth of the customers. Returns per table the rows and versions committed.
+    Order churn touches the first half of the orders, customer churn half of
+    the customers, and the address updates a quarter of the orders and a fifth
+    of the customers. Returns per table the rows and versions committed.
     """
     wh = warehouse_root(spark)
     specs = {"customers": CUSTOMERS, "products": PRODUCTS, "customer_orders": ORDERS, "order_items": ORDER_ITEMS}
@@ -230,7 +230,7 @@ def build_retail_database(
     # The churn changes the data only through its net effect, so each table's
     # chain of changes is committed once, as its final version.
     half_orders, half_customers = n_orders // 2, n_customers // 2
-    orders = mutate.recompute_order_totals(orders, items, half_orders)
+    orders = mutate.recompute_order_totals(orders, items)
     orders = mutate.clone_orders(orders, ORDERS, now, CLONE_NOTE, half_orders)
     orders = mutate.delete_orders_by_note(orders, CLONE_NOTE)
     orders = mutate.set_order_addresses(orders, SHIPPING_TEXT, BILLING_TEXT, n_orders // 4)

@@ -233,7 +233,7 @@ LOAD_RETAIL_TABLES_SQL = _load_sql()
 # ------------------------------------------------------------------ the changes
 
 
-def recompute_order_totals_job(spark: SparkSession, root: str, max_id: int = 10000) -> DataFrame:
+def recompute_order_totals_job(spark: SparkSession, root: str, max_id: int | None = None) -> DataFrame:
     ex = Exports(spark, root)
     return commit(spark, ORDERS.name, mutate.recompute_order_totals(ex.orders, ex.items, max_id))
 
@@ -242,8 +242,7 @@ RECOMPUTE_ORDER_TOTALS_SQL = """
 WITH o AS (SELECT DISTINCT * FROM customer_orders), oi AS (SELECT DISTINCT * FROM order_items),
 s AS (SELECT order_id, sum(quantity * unit_price * (1 - discount * 0.01)) AS t FROM oi
       WHERE discount IS NOT NULL GROUP BY 1)
-SELECT o.* REPLACE (CASE WHEN o.order_id <= 10000 THEN round(coalesce(s.t, 0), 2)::DECIMAL(10,2)
-                    ELSE o.total_amount END AS total_amount)
+SELECT o.* REPLACE (round(coalesce(s.t, 0), 2)::DECIMAL(10,2) AS total_amount)
 FROM o LEFT JOIN s ON o.order_id = s.order_id
 """
 

@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from ridgeline.plans import operations as ops
-from ridgeline.plans import reports
+from ridgeline.plans import reports, sales
+from ridgeline.schemas import ORDER_ITEMS, ORDERS
+from ridgeline.sources import versioned
 from ridgeline.sources.exports import Exports
 from tests.conftest import data_dir
 
@@ -59,3 +61,9 @@ def test_build_database_ends_with_the_generated_sizes(spark, fresh_warehouse):
     assert out["customers"][0] == 200 and out["customer_orders"][0] == 800
     assert out["order_items"][0] == 2000 and out["products"][0] == 20
     assert out["customer_orders"][1] == 3 and out["customers"][1] == 3 and out["products"][1] == 2
+
+
+def test_build_database_derives_every_order_total(spark, fresh_warehouse):
+    ops.build_retail_database(spark, 50, 10, 200, 600)
+    orders, items = (versioned.read_latest(spark, f"{fresh_warehouse}/{t.name}", t.struct) for t in (ORDERS, ORDER_ITEMS))
+    assert orders.count() == 200 and sales.order_total_reconciliation(orders, items).count() == 0

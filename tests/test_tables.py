@@ -65,6 +65,17 @@ def test_recompute_is_idempotent_and_reconciles(spark):
     assert sales.order_total_reconciliation(once, ex.items).count() == 0
 
 
+def test_recompute_covers_all_orders_unless_limited(spark):
+    orders = spark.createDataFrame([(1, "9.00"), (10**12, "9.00")], "order_id long, total_amount string")
+    orders = orders.withColumn("total_amount", F.col("total_amount").cast("decimal(10,2)"))
+    items = spark.createDataFrame([(1, 1), (10**12, 2)], "order_id long, quantity int").withColumns(
+        {"unit_price": F.lit("2.50").cast("decimal(10,2)"), "discount": F.lit("0").cast("decimal(5,2)")}
+    )
+    totals = lambda *limit: {r[0]: str(r[1]) for r in mutate.recompute_order_totals(orders, items, *limit).collect()}
+    assert totals() == {1: "2.50", 10**12: "5.00"}
+    assert totals(1) == {1: "2.50", 10**12: "9.00"}
+
+
 def test_like_treats_underscore_as_any_character(spark):
     rows = [(1, "Xdup"), (2, "A_dup"), (3, "Xdup "), (4, None), (5, "dup")]
     df = spark.createDataFrame(rows, "customer_id long, customer_name string")
