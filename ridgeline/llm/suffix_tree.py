@@ -3,264 +3,269 @@
 The root of the tree is the smoothed distribution of single words. Below it, a
 context of one or more preceding words is kept when the words that follow it
 differ from what its shorter suffix predicts by more than it costs to store
-them. A kept context has discounted probabilities for the words that often
-follow it, and passes the remaining probability on to its suffix. A document's
-score is the sum over its words of the log probability in the longest context
-that was kept.
-
-Contexts and followers need a least share of all words, so the tree has a fixed
-maximum size and goes to every task. The counts of single words have no such
-bound: common words go along with the tree, and the others are joined to the
-documents that hold them.
+them. A kept context has discounted probabilities for the words seen after it
+at least twice, and passes the remaining probability on to its suffix. A
+document's score is the sum over its words of the log probability in the
+longest context that was kept.
+
+The tree is a table and grows with the corpus. It holds what each sequence of
+words adds to the score of a document in which it occurs, so scoring is a join
+and a sum: a context adds the log of the share that it passes on, a follower the
+difference between its own log probability and the one passed on to it. Common
+sequences go to every task, and the others are joined to the documents that
+hold them.
+
+Codes of 63 bits stand for words and sequences. Two of a billion sequences
+share a code with a probability of about one in twenty.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import repeat
+from dataclasses import dataclass
+from functools import reduce
+from hashlib import blake2b
 from math import log2, log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm.shared import read_table, stored
 
-#: The mark after a document's last word. Words are never empty.
-END = b""
+#: Codes of the marks before a document's first word and after its last one.
+START, END = 2, 4
 #: Pseudo-count of every word, and of all unknown words together.
 _EXTRA = 0.1
 _DISCOUNT = 0.5
-
-
-def tokens(text: str | None) -> list[bytes]:
-    """Words with A-Z in lower case, then the end mark; a null text has no words."""
-    return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
+#: Sequences seen less often have no probability of their own.
+_LEAST = 2
+_MARK_BITS = 27
+_SLICE_BYTES = 8_000_000
 
 
 @dataclass
 class SuffixTree:
-    """Common words by falling count, and the common sequences of them.
-
-    A sequence of n words is stored as the number of its first n - 1 words
-    times the alphabet's size plus its last word; its own number is its place
-    among the sorted codes of that length.
-    """
+    """``weights`` has what a sequence adds: ``known`` and ``base`` (over an unknown
+    word) for a word, ``gain`` for a follower, ``passed`` for a context. A code
+    has one row for each of these parts."""
 
     total: int
     distinct: int
-    words: dict[bytes, int]
-    counts: np.ndarray
-    alphabet: int
-    codes: list[np.ndarray] = field(default_factory=list)
-    code_counts: list[np.ndarray] = field(default_factory=list)
-    #: By length of context: log10 of the probability passed to the suffix (nan: not kept).
-    passed: list[np.ndarray] = field(default_factory=list)
-    #: By length of context: gain over the root of each stored follower.
-    gains: list[np.ndarray] = field(default_factory=list)
+    depth: int
+    weights: DataFrame
 
     def root(self, count):
         return (count + _EXTRA) / (self.total + _EXTRA * (self.distinct + 1))
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        """Each word's place in ``words``; -1 for rare and unknown ones."""
-        return np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
-
-    def extended(self, before: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
-        """Codes of the sequences of ``length`` words that end at each word, -1 if
-        not all common. ``before`` numbers the sequences one word shorter."""
-        codes = np.full(len(ids), -1, np.int64)
-        valid = (before[:-1] >= 0) & (ids[1:] >= 0) & (ids[1:] < self.alphabet)
-        if length > 2:  # no sequence runs on into the next document
-            valid &= ids[:-1] != self.words.get(END, -1)
-        codes[1:][valid] = before[:-1][valid] * self.alphabet + ids[1:][valid]
-        return codes
-
-    def sequences(self, ids: np.ndarray) -> list[np.ndarray]:
-        """For each stored length from 1, the number of the sequence ending at each word."""
-        found = [np.where(ids < self.alphabet, ids, -1)]
-        for length, codes in enumerate(self.codes, 2):
-            wanted = self.extended(found[-1], ids, length)
-            at = np.minimum(np.searchsorted(codes, wanted), max(0, len(codes) - 1))
-            found.append(np.where(codes[at] == wanted, at, -1) if len(codes) else np.full(len(ids), -1))
-        return found
-
-    def word_gains(self, ids: np.ndarray) -> np.ndarray:
-        """log10 of each word's probability over that at the root. ``ids`` starts
-        with an end mark, which stands before the first document."""
-        gain, found = np.zeros(len(ids)), self.sequences(ids)
-        for passed, gains, context, joint in zip(self.passed, self.gains, found, found[1:], strict=False):
-            if not len(passed):
-                continue
-            kept = np.full(len(ids), np.nan)
-            kept[1:] = np.where(context[:-1] >= 0, passed[context[:-1]], np.nan)
-            if len(found) > 2 and passed is not self.passed[0]:
-                kept[1:][ids[:-1] == self.words.get(END, -1)] = np.nan
-            follower = gains[joint] if len(gains) else gain
-            gain = np.where(np.isnan(kept), gain, np.where(joint >= 0, follower, kept + gain))
-        return gain
-
-    def grow(self) -> None:
-        """Decide which contexts of the counted sequences to keep, short ones first."""
-        names: list[list[tuple[int, ...]]] = [[(i,) for i in range(self.alphabet)]]
-        for codes in self.codes:
-            names.append([(*names[-1][c // self.alphabet], int(c % self.alphabet)) for c in codes.tolist()])
-        follows: dict[tuple, float] = {}
-        passes: dict[tuple, float] = {}
-
-        def probability(context: tuple[int, ...], word: int) -> float:
-            share = 1.0
-            while context:
-                if context in passes:
-                    if (*context, word) in follows:
-                        return share * follows[(*context, word)]
-                    share *= passes[context]
-                context = context[1:]
-            return share * self.root(self.counts[word])
-
-        sizes = [self.counts[: self.alphabet], *self.code_counts]
-        for depth, codes in enumerate(self.codes):
-            children = defaultdict(list)
-            for name, count in zip(names[depth + 1], self.code_counts[depth].tolist(), strict=True):
-                children[name[:-1]].append((name[-1], count))
-            passed, gains = np.full(len(names[depth]), np.nan), np.zeros(len(codes))
-            kept = {}
-            for i, context in enumerate(names[depth]):
-                size, after = int(sizes[depth][i]), children.get(context)
-                if not after:
-                    continue
-                own = [(n - _DISCOUNT) / size for _, n in after]
-                suffix = [probability(context[1:], w) for w, _ in after]
-                rest, suffix_rest = 1 - sum(own), max(1 - sum(suffix), 1e-12)
-                other = size - sum(n for _, n in after)
-                divergence = sum(n * log2(p / q) for (_, n), p, q in zip(after, own, suffix, strict=True))
-                divergence += other * log2(rest / suffix_rest)
-                if divergence > (len(after) + 1) * log2(self.total):
-                    kept[context] = (rest / suffix_rest, {w: p for (w, _), p in zip(after, own, strict=True)})
-                    passed[i] = log10(rest / suffix_rest)
-            for context, (share, own) in kept.items():
-                passes[context] = share
-                follows |= {(*context, w): p for w, p in own.items()}
-            for i, name in enumerate(names[depth + 1]):
-                if name in follows:
-                    gains[i] = log10(follows[name] / self.root(self.counts[name[-1]]))
-            self.passed.append(passed)
-            self.gains.append(gains)
 
+def word_code(word: bytes) -> int:
+    return int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True) & ~1
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found: Counter[bytes] = Counter()
 
-    def counted() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "count"]
-        )
+def sequence_codes(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Codes of sequences, from those of all but the last word and all but the first.
+    Codes are even; odd numbers are free for other keys."""
+    x = context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + suffix.view(np.uint64)
+    for shift, factor in ((32, 0xD6E8FEB86659FD93), (29, 0xBF58476D1CE4E5B9)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return ((x ^ (x >> np.uint64(32))) & ~np.uint64(1)).view(np.int64)
 
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for text in batch.column(0):
-            found.update(tokens(text.as_py()))
-            if len(found) > 1_000_000:
-                yield counted()
-                found.clear()
-    yield counted()
+        step = max(1, int(len(batch) * _SLICE_BYTES / max(batch.nbytes, 1)))
+        for at in range(0, len(batch), step):
+            yield batch.slice(at, step)
+
+
+def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all words (A-Z in lower case) with the marks around each document,
+    and the document's place for each; a null text has no words."""
+    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    place, flat = pc.list_parent_indices(words).to_numpy(), pc.list_flatten(words)
+    real = pc.greater(pc.binary_length(flat), 0)
+    place, flat = place[real.to_numpy(zero_copy_only=False)].astype(np.int64), flat.filter(real).dictionary_encode()
+    own = np.fromiter(map(word_code, flat.dictionary.cast(pa.binary()).to_pylist()), np.int64, len(flat.dictionary))
+    ends = np.cumsum(np.bincount(place, minlength=len(texts)) + 2)
+    codes = np.full(int(ends[-1]) if len(ends) else 0, START, np.int64)
+    codes[ends - 1] = END
+    codes[np.arange(len(place)) + 2 * place + 1] = own[flat.indices.to_numpy()]
+    return codes, np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
+
+
+def _longer(codes: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context, suffix and document of each sequence one word longer than those of
+    ``codes``, which stand in order for every document."""
+    same = place[:-1] == place[1:]
+    return codes[:-1][same], codes[1:][same], place[1:][same]
+
+
+def _marks(codes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that has a bit set for every ``code``, to leave out most others."""
+    bit = F.shiftright("code", 8).bitwiseAND(F.lit(2**_MARK_BITS - 1))
+    rows = (
+        codes.select(F.shiftright(bit, 15).alias("bucket"), bit.bitwiseAND(F.lit(2**15 - 1)).alias("bit"))
+        .repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow()
+    )
+    marks = np.zeros((2 ** (_MARK_BITS - 15), 2**12), np.uint8)
+    for bucket, bits in zip(rows.column("bucket").to_pylist(), rows.column("bits"), strict=True):
+        marks[bucket] = np.frombuffer(bits.as_buffer(), np.uint8)
+    return marks.reshape(-1)
 
 
-def _stream(texts: list[list[bytes]]) -> list[bytes]:
-    """Several documents in a row, with an end mark in front of each."""
-    return [END, *(word for words in texts for word in words)]
+def _marked(marks: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    bit = (codes >> 8) & (2**_MARK_BITS - 1)
+    return (marks[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
 
 
-def fit(docs: DataFrame, depth: int = 2, context_share: float = 1e-5, common_share: float = 1e-6) -> tuple[SuffixTree, DataFrame]:
-    """Learn the tree and the word counts (word, count) from ``docs`` (text).
+def _batch(**columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({name: pa.array(values) for name, values in columns.items()})
 
-    Contexts have up to ``depth`` words. They and their followers occur at
-    least twice and make up ``context_share`` of all words or more, so there are
-    at most ``1 / context_share`` of each length. Words above ``common_share``
-    are kept with the tree. The counts hold every word.
-    """
-    docs = docs.select("text")
-    counts = stored(docs.mapInArrow(_count_words, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count")))
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    common = counts.filter(F.col("count") >= total * common_share).collect()
-    common.sort(key=lambda r: (-r["count"], bytes(r["word"])))
-    numbers = np.array([r["count"] for r in common], dtype=np.int64)
-    least = max(2, total * context_share)
-    tree = SuffixTree(total, distinct, {bytes(r["word"]): i for i, r in enumerate(common)}, numbers, int((numbers >= least).sum()))
 
-    for length in range(2, depth + 2):
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
+        found, times = np.unique(_stream(batch.column(0))[0], return_counts=True)
+        yield _batch(code=found, count=times)
 
-        def count_sequences(batches: Iterator[pa.RecordBatch], length: int = length) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                ids = tree.numbers(_stream([tokens(text.as_py()) for text in batch.column(0)]))
-                codes = tree.extended(tree.sequences(ids)[-1], ids, length)
-                found, times = np.unique(codes[codes >= 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(times, pa.int64())], ["code", "count"])
 
-        rows = (
-            docs.mapInArrow(count_sequences, "code long, count long").groupBy("code").agg(F.sum("count").alias("count"))
-            .filter(F.col("count") >= least).orderBy("code").toArrow()
-        )
-        tree.codes.append(rows.column("code").to_numpy())
-        tree.code_counts.append(rows.column("count").to_numpy())
-    tree.grow()
-    return tree, counts
+def _add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        context, suffix, count = (c.to_numpy() for c in batch.columns)
+        yield _batch(context=context, suffix=suffix, count=count, code=sequence_codes(context, suffix))
+
+
+def _sequences(docs: DataFrame, length: int, marks: np.ndarray) -> DataFrame:
+    """Sequences of ``length`` words seen often enough: context, suffix, count, code.
+    Both of their parts are then seen as often, so they have their ``marks``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            codes, place = _stream(batch.column(0))
+            for _ in range(2, length):
+                context, suffix, place = _longer(codes, place)
+                codes = sequence_codes(context, suffix)
+            context, suffix, _ = _longer(codes, place)
+            often = _marked(marks, context) & _marked(marks, suffix)
+            context, suffix = context[often], suffix[often]
+            _, first, times = np.unique(sequence_codes(context, suffix), return_index=True, return_counts=True)
+            yield _batch(context=context[first], suffix=suffix[first], count=times)
+
+    return (
+        docs.mapInArrow(count, "context long, suffix long, count long").groupBy("context", "suffix")
+        .agg(F.sum("count").alias("count")).filter(F.col("count") >= _LEAST)
+        .mapInArrow(_add_codes, "context long, suffix long, count long, code long")
+    )
+
+
+def _weights(rows: DataFrame, **parts: Column) -> DataFrame:
+    zero = {"known": F.lit(0).cast("long"), "base": F.lit(0.0), "gain": F.lit(0.0), "passed": F.lit(0.0)}
+    return rows.select("code", "count", *[value.alias(name) for name, value in (zero | parts).items()])
 
 
-def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
+def fit(docs: DataFrame, depth: int = 2) -> SuffixTree:
+    """Learn the tree from ``docs`` (text). Contexts have up to ``depth`` words."""
+    docs = docs.select("text")
+    words = stored(docs.mapInArrow(_count_words, "code long, count long").groupBy("code").agg(F.sum("count").alias("count")))
+    real = words.filter(F.col("code") != START)
+    total, distinct = real.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
+    tree = SuffixTree(total, distinct, depth, real)
+    n, size, below = F.col("count"), F.col("size"), F.col("below")
+    parts = [_weights(real, known=F.lit(1).cast("long"), base=F.log10((n + _EXTRA) / _EXTRA))]
+    shorter = words.select("code", "count", (F.log10(n + _EXTRA) + log10(tree.root(0) / _EXTRA)).alias("log_p"))
+
+    for length in range(2, depth + 2):
+        found = _sequences(docs, length, _marks(shorter.filter(n >= _LEAST)))
+        found = stored(found.join(shorter.select(F.col("code").alias("suffix"), F.col("log_p").alias("below")), "suffix").drop("suffix"))
+        sums = found.groupBy("context").agg(
+            F.count(F.lit(1)).alias("followers"), F.sum("count").alias("seen"), F.sum(F.pow(F.lit(10.0), below)).alias("expected"),
+            F.sum(n * (F.log2(n - _DISCOUNT) - below * log2(10))).alias("bits"),
+        )
+        share = (size - F.col("seen") + F.col("followers") * _DISCOUNT) / size / F.greatest(1 - F.col("expected"), F.lit(1e-12))
+        divergence = F.col("bits") - F.col("seen") * F.log2(size) + (size - F.col("seen")) * F.log2(share)
+        kept = stored(
+            sums.join(shorter.select(F.col("code").alias("context"), n.alias("size")), "context")
+            .filter(divergence > (F.col("followers") + 1) * log2(max(total, 2)))
+            .select("context", "size", F.log10(share).alias("passed"))
+        )
+        # The longest sequences are the suffix of no other, so only those in kept contexts matter.
+        own = F.log10((n - _DISCOUNT) / size)
+        shorter = stored(found.join(kept, "context", "left" if length <= depth else "inner").select(
+            "code", "count", F.coalesce(own, below).alias("log_p"), (own - F.col("passed") - below).alias("gain")
+        ))
+        parts.append(_weights(shorter.filter(F.col("gain").isNotNull()), gain=F.col("gain")))
+        parts.append(_weights(kept.withColumnsRenamed({"context": "code", "size": "count"}), passed=F.col("passed")))
+    tree.weights = reduce(DataFrame.unionByName, parts)
+    return tree
+
+
+def score(docs: DataFrame, tree: SuffixTree, common_share: float = 1e-6) -> DataFrame:
     """Score ``docs`` (doc_id, text).
 
     Output: doc_id, n_tokens, n_known, base_score (log10 probability by single
     words), score (by the tree). Rows that repeat both doc_id and text give one
-    row; a null text counts as empty.
+    row; a null text counts as empty. Sequences above ``common_share`` of all
+    words go to every task.
     """
-    logs = np.log10(tree.root(tree.counts))
+    weights = tree.weights.select("code", "count", "known", "base", (F.col("gain") + F.col("passed")).alias("gain"))
+    is_common = F.col("count") >= max(1.0, tree.total * common_share)
+    common = weights.filter(is_common).toArrow()
+    codes, at = np.unique(common.column("code").to_numpy(), return_inverse=True)
+    # One more, of weight 0, for all that are not common.
+    values = [np.bincount(at, common.column(c).to_numpy(), len(codes) + 1) for c in ("known", "base", "gain")]
+    rare = weights.filter(~is_common)
+    marks, unknown, depth = _marks(rare), log10(tree.root(0)), tree.depth
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("fingerprint"), "text")
-    schema = pa.schema([
-        ("doc_id", pa.int64()),
-        ("fingerprint", pa.int64()), ("word", pa.binary()), ("times", pa.int64()), ("rows", pa.int64()),
-        ("known", pa.int64()), ("base", pa.float64()), ("gain", pa.float64()),
-    ])
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with the sums over each document's common words, and one for
-        each of its other words, whose counts are still to be joined."""
-        for batch in batches:
-            columns: list[list] = [[] for _ in schema]
-            for doc_id, print_, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words = tokens(text)
-                ids = tree.numbers([END, *words])
-                gain, ids = tree.word_gains(ids)[1:].sum(), ids[1:]
-                common = ids[ids >= 0]
-                # A blank starts no word, so this row finds no count, and its key spreads over all tasks.
-                own = (doc_id, print_, b" %d" % print_, len(common), 1, len(common), float(logs[common].sum()), float(gain))
-                rare = Counter(words[i] for i in np.flatnonzero(ids < 0).tolist())
-                for column, value, other in zip(columns, own, (doc_id, print_, None, None, 0, 0, 0.0, 0.0), strict=True):
-                    column.append(value)
-                    column.extend([other] * len(rare))
-                columns[2][len(columns[2]) - len(rare) :] = rare.keys()
-                columns[3][len(columns[3]) - len(rare) :] = rare.values()
-                if len(columns[0]) > 200_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
-                    columns = [[] for _ in schema]
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+        """A row with the sums over each document's common sequences, and one for
+        each of its others, whose weights are still to be joined."""
+        for batch in _slices(batches):
+            ids, prints = (pc.fill_null(batch.column(i), 0).to_numpy() for i in (0, 1))
+            missing = batch.column(0).is_null().to_numpy(zero_copy_only=False)
+            found, place = _stream(batch.column(2))
+            tokens = np.bincount(place, minlength=len(batch)) - 1
+            sums, others = np.zeros((3, len(batch))), []
+            for length in range(1, depth + 2):
+                if length > 1:
+                    context, suffix, place = _longer(found, place)
+                    found = sequence_codes(context, suffix)
+                where = np.searchsorted(codes, found)
+                hit = codes[np.minimum(where, len(codes) - 1)] == found if len(codes) else np.zeros(len(found), bool)
+                where = np.where(hit, where, len(codes))
+                sums += [np.bincount(place, v[where], len(batch)) for v in values]
+                left = ~hit & _marked(marks, found)
+                others.append(np.stack([place[left], found[left]]))
+            of, code = np.concatenate(others, axis=1)
+            order = np.lexsort((code, of))
+            of, code = of[order], code[order]
+            first = np.flatnonzero(np.r_[True, (of[1:] != of[:-1]) | (code[1:] != code[:-1])][: len(of)])
+            of, code, times = of[first], code[first], np.diff(np.r_[first, len(order)])
+            every, none = np.r_[np.arange(len(batch)), of], np.zeros(len(of))
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": pa.array(ids[every], mask=missing[every]),
+                "fingerprint": pa.array(prints[every]),
+                # An odd number is no code, so a document's own row finds no weight.
+                "code": pa.array(np.r_[prints | 1, code]),
+                "times": pa.array(np.r_[tokens, times].astype(np.int64)),
+                "rows": pa.array(np.r_[np.ones(len(batch)), none].astype(np.int64)),
+                "known": pa.array(np.r_[sums[0], none].astype(np.int64)),
+                "base": pa.array(np.r_[sums[1] + tokens * unknown, none]),
+                "gain": pa.array(np.r_[sums[2], none]),
+            })
 
     rows = docs.mapInArrow(
-        parts, "doc_id long, fingerprint long, word binary, times long, rows long, known long, base double, gain double"
+        parts, "doc_id long, fingerprint long, code long, times long, rows long, known long, base double, gain double"
     )
-    rare = counts.filter(F.col("count") <= (int(tree.counts[-1]) if len(tree.counts) else tree.total))
-    size = F.lit(float(tree.total + _EXTRA * (tree.distinct + 1)))
-    is_rare = F.col("rows") == 0
-    found = rows.join(rare, "word", "left").select(
-        "doc_id", "fingerprint", "times", "rows", "gain",
-        F.when(is_rare & F.col("count").isNotNull(), F.col("times")).otherwise(F.col("known")).alias("known"),
-        F.when(is_rare, F.col("times") * F.log10((F.coalesce("count", F.lit(0)) + F.lit(_EXTRA)) / size)).otherwise(F.col("base")).alias("base"),
+    joined = rows.join(rare.select("code", *[F.col(c).alias(f"rare_{c}") for c in ("known", "base", "gain")]), "code", "left").select(
+        "doc_id", "fingerprint", "rows", (F.col("times") * F.sign("rows").cast("long")).alias("tokens"),
+        *[(F.col(c) + F.coalesce(F.col("times") * F.col(f"rare_{c}"), F.lit(0))).alias(c) for c in ("known", "base", "gain")],
     )
-    sums = found.groupBy("doc_id", "fingerprint").agg(*[F.sum(c).alias(c) for c in ("times", "rows", "known", "base", "gain")])
+    sums = joined.groupBy("doc_id", "fingerprint").agg(*[F.sum(c).alias(c) for c in ("tokens", "rows", "known", "base", "gain")])
     return sums.select(
-        "doc_id", (F.col("times") / F.col("rows")).cast("long").alias("n_tokens"),
+        "doc_id", (F.col("tokens") / F.col("rows")).cast("long").alias("n_tokens"),
         (F.col("known") / F.col("rows")).cast("long").alias("n_known"), (F.col("base") / F.col("rows")).alias("base_score"),
         ((F.col("base") + F.col("gain")) / F.col("rows")).alias("score"),
     )
@@ -273,8 +278,8 @@ def is_held_out(doc_id: Column) -> Column:
 def corpus_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score of every document by a tree that has not seen a tenth of them."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    tree, counts = fit(docs.filter(~is_held_out(F.col("doc_id"))))
-    return score(docs, tree, counts).select(
+    tree = fit(docs.filter(~is_held_out(F.col("doc_id"))))
+    return score(docs, tree).select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
         F.lit(tree.total).cast("long").alias("train_tokens"), "base_score", "score",
     )

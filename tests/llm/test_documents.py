@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -101,14 +102,38 @@ def test_repeated_lines(spark):
 
 def test_suffix_tree_probabilities_add_up(spark):
     texts = ["red fish blue fish", "red fish blue sky"] * 40 + ["green sky", "", None]
-    tree, counts = suffix_tree.fit(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
-    known = list(tree.words)
+    tree = suffix_tree.fit(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
+    gains, passed = {}, {}
+    for r in tree.weights.collect():
+        gains[r.code] = gains.get(r.code, 0) + r.gain
+        passed[r.code] = passed.get(r.code, 0) + r.passed
+
+    def code(sequence):
+        if len(sequence) == 1:
+            return suffix_tree.word_code(sequence[0]) if sequence[0] else suffix_tree.END
+        return int(suffix_tree.sequence_codes(*(np.array([code(s)]) for s in (sequence[:-1], sequence[1:])))[0])
+
+    counts = Counter(w for t in texts for w in [*(t or "").encode().split(), b""])
+    assert {code([w]): n for w, n in counts.items()} == {r.code: r["count"] for r in tree.weights.filter("known = 1").collect()}
     for context in ([], [b"red"], [b"red", b"fish"]):
-        gains = [tree.word_gains(tree.numbers([b"", *context, w]))[-1] for w in [*known, b"unknown"]]
-        roots = [*(tree.root(tree.counts[tree.words[w]]) for w in known), tree.root(0)]
-        assert abs(sum(p * 10**g for p, g in zip(roots, gains, strict=True)) - 1) < 1e-9
-    scored = {r.doc_id: r for r in suffix_tree.score(spark.createDataFrame([(1, "red fish blue fish")], "doc_id long, text string"), tree, counts).collect()}
-    assert scored[1].score > scored[1].base_score and scored[1].n_tokens == 5
+        ends = [context[i:] for i in range(len(context))]
+        assert not context or any(passed.get(code(c), 0) for c in ends)
+        gain = lambda w, ends=ends: sum(passed.get(code(c), 0) + gains.get(code([*c, w]), 0) for c in ends)
+        assert abs(sum(tree.root(counts[w]) * 10 ** gain(w) for w in [*counts, b"unknown"]) - 1) < 1e-9
+    one = spark.createDataFrame([(1, "red fish blue fish")], "doc_id long, text string")
+    scored = suffix_tree.score(one, tree).first()
+    assert scored.score > scored.base_score and scored.n_tokens == 5
+    joined = suffix_tree.score(one, tree, common_share=2.0).first()
+    assert (joined.n_tokens, joined.n_known) == (scored.n_tokens, scored.n_known)
+    assert abs(joined.score - scored.score) < 1e-9 and abs(joined.base_score - scored.base_score) < 1e-9
+
+
+def test_suffix_tree_keeps_rare_sequences_of_a_large_corpus(spark, tmp_path):
+    """A pair seen a few times among a million words still counts. The texts are made up."""
+    texts = ["word " * 10_000] * 120 + ["blue moon"] * 8
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    pair = suffix_tree.corpus_scores(spark, str(tmp_path)).filter("doc_id = 127").first()
+    assert pair.n_known == 3 and pair.score > pair.base_score + 4
 
 
 def test_subwords_equal_the_library_and_decode(spark, rows):
@@ -131,5 +156,4 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert mixing.mix_sources(none).count() == line_dedup.repeated_lines(none).count() == 0
     assert jaccard.near_duplicates(none).count() == 0
-    tree, counts = suffix_tree.fit(none)
-    assert suffix_tree.score(none, tree, counts).count() == 0
+    assert suffix_tree.score(none, suffix_tree.fit(none)).count() == 0
