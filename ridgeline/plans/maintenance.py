@@ -48,7 +48,7 @@ def run_bulk_changes(spark: SparkSession, folder: str, now: str = DEFAULT_NOW) -
         path = f"{folder}/{spec.name}"
         before = versioned.read_latest(spark, path, spec.struct)
         try:
-            versioned.write_version(require_valid(change(before), spec), path)
+            versioned.write_version(change(before), path, check=lambda written: require_valid(written, spec))
             applied = True
         except ConstraintViolation:
             applied = False

@@ -242,7 +242,7 @@ def build_retail_database(
     out = []
     for name in specs:
         versions = versioned.committed_versions(spark, f"{wh}/{name}")
-        rows = spark.read.parquet(versioned.version_path(f"{wh}/{name}", versions[-1])).count()
+        rows = spark.read.parquet(versions[-1]).count()
         out.append((name, rows, len(versions)))
     return spark.createDataFrame(out, "table_name string, row_count long, versions int")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,11 +161,11 @@ CONSTRAINT_VIOLATIONS_SQL = _constraint_sql()
 # ------------------------------------------------------------- load_retail_tables
 
 
-def curate(table: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Split a raw table into curated rows, quarantined rows (with the breached
-    constraint) and a one-row summary of the counts."""
-    distinct = table.distinct()
-    checked = distinct.withColumn("breached", first_breach(spec))
+def with_breaches(table: DataFrame, spec: TableSpec) -> DataFrame:
+    """The distinct rows of a raw table with ``breached``, the constraint that
+    keeps a row out of the curated table (null for good rows). Of rows sharing a
+    unique value, the one with the smallest key is good."""
+    checked = table.distinct().withColumn("breached", first_breach(spec))
     for u in spec.unique:
         holders = checked.filter(F.col("breached").isNull() & F.col(u).isNotNull()).groupBy(u).agg(
             F.min(spec.key).alias("_holder")
@@ -176,28 +177,31 @@ def curate(table: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame, Dat
                 F.lit(f"{u}_unique"),
             ).otherwise(F.col("breached")),
         ).drop("_holder")
-    checked = checked.select(*spec.names, "breached")
-    good = checked.filter(F.col("breached").isNull()).select(*spec.names)
-    bad = checked.filter(F.col("breached").isNotNull())
-    return good, bad, distinct
+    return checked.select(*spec.names, "breached")
 
 
 def load_retail_tables(spark: SparkSession, root: str, concurrent_tables: int = 4) -> DataFrame:
     """Read the four raw exports under their declared schemas, drop exact
     repeats, quarantine rows breaking source constraints and commit one curated
-    table and one quarantine table per input. Tables load side by side."""
+    table and one quarantine table per input. Tables load side by side. The
+    checked rows of a table are kept for its two writes, so repeats are dropped
+    once."""
     ex = Exports(spark, root)
     wh = warehouse_root(spark)
 
     def load(name: str):
         spec = SPECS[name]
         raw = ex.raw(name)
-        good, bad, distinct = curate(raw, spec)
-        written = versioned.write_and_read_back(good, f"{wh}/curated/{name}")
-        quarantined = versioned.write_and_read_back(bad, f"{wh}/quarantine/{name}")
+        checked = with_breaches(raw, spec).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good = checked.filter(F.col("breached").isNull()).drop("breached")
+            written = versioned.write_and_read_back(good, f"{wh}/curated/{name}").count()
+            bad = checked.filter(F.col("breached").isNotNull())
+            quarantined = versioned.write_and_read_back(bad, f"{wh}/quarantine/{name}").count()
+        finally:
+            checked.unpersist()
         rows_read = raw.count()
-        n_distinct = distinct.count()
-        return name, rows_read, rows_read - n_distinct, quarantined.count(), written.count()
+        return name, rows_read, rows_read - written - quarantined, quarantined, written
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent_tables)) as pool:
         summaries = list(pool.map(load, RETAIL_TABLES))

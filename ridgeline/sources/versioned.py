@@ -1,12 +1,14 @@
 """A versioned table store on plain Parquet.
 
 Parquet tables cannot be updated in place, so every change writes a whole new
-version: ``<root>/<table>/version=<nnnn>/``. Spark's file commit writes the
-``_SUCCESS`` marker last, so a version counts as committed only once the
-marker exists. Readers take the highest committed version, which makes a
+version into a folder of its own: ``<root>/<table>/version=<nnnn>-<random>/``.
+The ``_SUCCESS`` marker is written last, and a version counts as committed only
+once the marker exists. Readers take the newest committed version, which makes a
 replacement atomic for them: they see the old version or the new one, never a
-half-written folder. Writers take the next free number; a writer that loses a
-race to the same number gets a "path exists" error and tries the next one.
+half-written folder.
+
+Writers never share a folder. Two that start from the same version write two
+complete versions with the same number, and the one committed last is current.
 
 Paths go through Hadoop's FileSystem API, so the same code runs on local disk,
 HDFS or an object store.
@@ -14,11 +16,15 @@ HDFS or an object store.
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
-VERSION_PREFIX = "version="
+FOLDER = re.compile(r"version=([0-9]+)(?:-.*)?")
+MARKER = "_SUCCESS"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -33,49 +39,50 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders of the committed versions, oldest first."""
     fs, hpath, jvm = _fs(spark, table_dir)
     if not fs.exists(hpath):
         return []
     versions = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            digits = name[len(VERSION_PREFIX) :]
-            if digits.isdigit() and fs.exists(marker):
-                versions.append(int(digits))
-    return sorted(versions)
+        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)
+        if FOLDER.fullmatch(name) and fs.exists(marker):
+            committed_at = fs.getFileStatus(marker).getModificationTime()
+            versions.append((_number(name), committed_at, f"{table_dir.rstrip('/')}/{name}"))
+    return [path for _, _, path in sorted(versions)]
 
 
-def version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{version:04d}"
+def _number(folder: str) -> int:
+    return int(FOLDER.fullmatch(folder.rpartition("/")[2])[1])
 
 
 def latest_path(spark: SparkSession, table_dir: str) -> str | None:
     versions = committed_versions(spark, table_dir)
-    return version_path(table_dir, versions[-1]) if versions else None
+    return versions[-1] if versions else None
+
 
+def write_version(df: DataFrame, table_dir: str, check: Callable[[DataFrame], object] | None = None) -> str:
+    """Write ``df`` as the next version of the table; returns its path.
 
-def write_version(df: DataFrame, table_dir: str, attempts: int = 20) -> str:
-    """Write ``df`` as the next version of the table; returns its path."""
+    ``check`` gets the written rows before the version is committed. When it or
+    the write fails, readers never see the version, and its folder is removed.
+    """
     spark = df.sparkSession
-    fs, _, jvm = _fs(spark, table_dir)
-    taken = set(committed_versions(spark, table_dir))
-    nxt = (max(taken) + 1) if taken else 1
-    for _ in range(attempts):
-        path = version_path(table_dir, nxt)
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(path)):
-            nxt += 1
-            continue
-        try:
-            df.write.mode("errorifexists").parquet(path)
-            return path
-        except AnalysisException as err:
-            if "PATH_ALREADY_EXISTS" not in str(err) and "already exists" not in str(err):
-                raise
-            nxt += 1
-    raise RuntimeError(f"could not claim a new version under {table_dir}")
+    latest = latest_path(spark, table_dir)
+    number = _number(latest) + 1 if latest else 1
+    path = f"{table_dir.rstrip('/')}/version={number:04d}-{uuid.uuid4().hex}"
+    fs, folder, jvm = _fs(spark, path)
+    try:
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        if check:
+            check(spark.read.schema(df.schema).parquet(path))
+        fs.create(jvm.org.apache.hadoop.fs.Path(folder, MARKER)).close()
+    except BaseException:
+        fs.delete(folder, True)
+        raise
+    return path
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame | None:

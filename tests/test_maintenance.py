@@ -15,7 +15,7 @@ def test_changes_build_on_each_other(spark, fresh_warehouse, sf):
     steps = run_bulk_changes_job(spark, data_dir(sf)).orderBy("step").collect()
     folder = f"{fresh_warehouse}/curated"
     loaded = {
-        s.name: spark.read.parquet(versioned.version_path(f"{folder}/{s.name}", 1)) for s in (CUSTOMERS, ORDERS, ORDER_ITEMS)
+        s.name: spark.read.parquet(versioned.committed_versions(spark, f"{folder}/{s.name}")[0]) for s in (CUSTOMERS, ORDERS, ORDER_ITEMS)
     }
     n_orders, n_customers = loaded["customer_orders"].count(), loaded["customers"].count()
     dups = loaded["customers"].filter("endswith(customer_name, 'dup') and length(customer_name) > 3").count()
@@ -31,8 +31,8 @@ def test_changes_build_on_each_other(spark, fresh_warehouse, sf):
     assert steps[1]["amount_after"] == 2 * steps[0]["amount_after"] and steps[3]["amount_after"] is None
 
     # One version from the load and one for each applied change.
-    assert versioned.committed_versions(spark, f"{folder}/customers") == [1, 2, 3, 4]
-    assert versioned.committed_versions(spark, f"{folder}/customer_orders") == [1, 2, 3, 4, 5]
+    assert len(versioned.committed_versions(spark, f"{folder}/customers")) == 4
+    assert len(versioned.committed_versions(spark, f"{folder}/customer_orders")) == 5
     orders = versioned.read_latest(spark, f"{folder}/customer_orders", ORDERS.struct)
     assert orders.filter((F.col("shipping_address") != SHIPPING_TEXT) | (F.col("billing_address") != BILLING_TEXT)).isEmpty()
     customers = versioned.read_latest(spark, f"{folder}/customers", CUSTOMERS.struct)

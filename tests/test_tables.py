@@ -1,6 +1,7 @@
 """Table management and bulk changes: SQL checks, round trips and refusals."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from ridgeline.operators.constraints import ConstraintViolation
 from ridgeline.plans import sales
 from ridgeline.plans import tables as t
 from ridgeline.schemas import CUSTOMERS, ORDERS
+from ridgeline.sources import versioned
 from ridgeline.sources.exports import Exports
 from tests.conftest import data_dir
 from tests.oracle import assert_same
@@ -109,3 +111,27 @@ def test_assign_keys_has_no_gaps(spark):
     keyed = t.assign_keys_job(spark, data_dir("sf0.01"))
     stats = keyed.agg(F.min("order_id"), F.max("order_id"), F.count_distinct("order_id"), F.count("*")).collect()[0]
     assert stats[0] == 1 and stats[1] == stats[2] == stats[3]
+
+
+def test_writers_at_once_each_commit_a_whole_version(spark, fresh_warehouse):
+    path = f"{fresh_warehouse}/shared"
+    tables = [spark.range(200).selectExpr("id", f"{writer} as writer") for writer in range(6)]
+    with ThreadPoolExecutor(len(tables)) as pool:
+        written = list(pool.map(lambda df: versioned.write_version(df, path), tables))
+    assert sorted(versioned.committed_versions(spark, path)) == sorted(set(written))
+    for writer, version in enumerate(written):
+        assert [tuple(r) for r in spark.read.parquet(version).groupBy("writer").count().collect()] == [(writer, 200)]
+    assert versioned.latest_path(spark, path) in written
+
+
+def test_a_refused_version_is_never_seen(spark, fresh_warehouse):
+    path = f"{fresh_warehouse}/guarded"
+    first = versioned.write_version(spark.range(3), path)
+
+    def refuse(rows):
+        assert rows.count() == 5 and versioned.latest_path(spark, path) == first
+        raise ConstraintViolation("too many rows")
+
+    with pytest.raises(ConstraintViolation):
+        versioned.write_version(spark.range(5), path, check=refuse)
+    assert versioned.committed_versions(spark, path) == [first] and os.listdir(path) == [os.path.basename(first)]
