@@ -38,21 +38,9 @@ def id_of(v: Column, key_list: Column) -> Column:
     return F.when(usable, F.try_variant_get(v, "$.id", "bigint"))
 
 
-def integer_id(payload: Column) -> Column:
-    return id_of(parsed(payload), keys(payload))
-
-
 def has_key(key_list: Column, name: str) -> Column:
     return F.coalesce(F.array_contains(key_list, F.lit(name)), F.lit(False))
 
 
 def value_of(v: Column, name: str, dtype: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", dtype)
-
-
-def has_field(payload: Column, name: str) -> Column:
-    return has_key(keys(payload), name)
-
-
-def field(payload: Column, name: str, dtype: str) -> Column:
-    return value_of(parsed(payload), name, dtype)

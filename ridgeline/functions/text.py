@@ -43,7 +43,7 @@ def size_pretty(col: Column | str) -> Column:
 
 
 # Pieces of a statement that do not change its shape.
-BLOCK_COMMENT = r"(?s)/\*.*?\*/"
+BLOCK_COMMENT = r"(?s:/\*.*?\*/)"
 STRING_LITERAL = r"'[^']*+(?:''[^']*+)*+'"  # possessive: long literals need no stack
 NUMBER_LITERAL = r"(?<![A-Za-z0-9_])(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?![A-Za-z0-9_])"
 
@@ -52,8 +52,11 @@ def statement_fingerprint(col: Column | str) -> Column:
     """Normalized statement shape: comments removed, literals replaced by ``?``,
     lower-cased, white space collapsed, trimmed, trailing ``;`` dropped."""
     s = _col(col)
-    s = F.regexp_replace(s, BLOCK_COMMENT, " ")
-    s = F.regexp_replace(s, STRING_LITERAL, "?")
+    # Whichever starts first wins: a literal may hold comment marks, and a comment
+    # quotes. Both end in a mark here, which tells them apart in the next steps.
+    s = F.regexp_replace(s, f"({STRING_LITERAL})|{BLOCK_COMMENT}", "$1\x01")
+    s = F.regexp_replace(s, STRING_LITERAL + "\x01", "?")
+    s = F.translate(s, "\x01", " ")
     s = F.regexp_replace(s, NUMBER_LITERAL, "?")
     s = F.lower(s)
     s = F.regexp_replace(s, r"\s+", " ")

@@ -9,6 +9,8 @@ collects rows to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
@@ -218,11 +220,9 @@ def _stack(wide: DataFrame, cols: list[str], fields: list[str], keep: list[str]
     return wide.selectExpr(*keep, f"stack({len(cols)}, {pairs}) AS (column_name, {', '.join(fields)})")
 
 
-def _profile(df: DataFrame, distinct_of) -> DataFrame:
-    """Counts, min and max in one typed aggregate; distinct values in a second
-    one. Kept apart because Spark plans exact distinct counts by expanding
-    every row once per distinct aggregate, and the other measures need not
-    ride along in that expansion."""
+def _profile(df: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Counts, min and max in one typed aggregate, joined to ``distinct``, which
+    holds the distinct values of every column (column_name, d)."""
     cols = df.columns
     typed = df.agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -232,9 +232,8 @@ def _profile(df: DataFrame, distinct_of) -> DataFrame:
             for x in (F.count(c).alias(f"{c}__n"), F.min(c).cast("string").alias(f"{c}__mn"), F.max(c).cast("string").alias(f"{c}__mx"))
         ],
     )
-    distinct = df.agg(*[distinct_of(c).alias(f"{c}__d") for c in cols])
     # Both sides hold one row per column of the table.
-    measures = _stack(typed, cols, ["n", "mn", "mx"], ["_rows"]).join(_stack(distinct, cols, ["d"]), "column_name")
+    measures = _stack(typed, cols, ["n", "mn", "mx"], ["_rows"]).join(distinct, "column_name")
     return measures.select(
         "column_name",
         F.col("_rows").cast("long").alias("rows"),
@@ -246,8 +245,14 @@ def _profile(df: DataFrame, distinct_of) -> DataFrame:
 
 
 def column_profile(table: DataFrame) -> DataFrame:
-    """Rows, nulls, exact distinct values, minimum and maximum of every column."""
-    return _profile(table, F.count_distinct).withColumnRenamed("_d", "distinct_values").select(
+    """Rows, nulls, exact distinct values, minimum and maximum of every column.
+
+    Each column's distinct values are counted by an aggregate of its own, whose
+    scan reads that column alone. Counting them all in one aggregate would
+    repeat every row once per column.
+    """
+    counts = [table.agg(F.lit(c).alias("column_name"), F.count_distinct(c).alias("d")) for c in table.columns]
+    return _profile(table, reduce(DataFrame.unionByName, counts)).withColumnRenamed("_d", "distinct_values").select(
         "column_name", "rows", "nulls", "distinct_values", "min_value", "max_value"
     )
 
@@ -272,7 +277,8 @@ def sketch_distinct(col: Column, dtype: T.DataType, lg_k: int = 14) -> Column:
 def approx_column_profile(table: DataFrame, lg_k: int = 14) -> DataFrame:
     """As ``column_profile`` but with distinct values estimated by HLL sketches."""
     types = {f.name: f.dataType for f in table.schema.fields}
-    return _profile(table, lambda c: sketch_distinct(F.col(c), types[c], lg_k)).withColumnRenamed(
+    sketches = table.agg(*[sketch_distinct(F.col(c), types[c], lg_k).alias(f"{c}__d") for c in table.columns])
+    return _profile(table, _stack(sketches, table.columns, ["d"])).withColumnRenamed(
         "_d", "distinct_estimate"
     ).select("column_name", "rows", "nulls", "distinct_estimate", "min_value", "max_value")
 

@@ -21,19 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ridgeline.schemas import SPECS, TableSpec
 
 
-def series(spark: SparkSession, first: int, last: int) -> DataFrame:
-    """Integers ``first..last``, both ends included, as column ``i``."""
-    return spark.range(first, last + 1).withColumnRenamed("id", "i")
-
-
 def export_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def scan_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+def scan_table(spark: SparkSession, path: str, spec: TableSpec, checked: bool = False) -> DataFrame:
     """Read a Parquet table under its declared schema (columns in spec order).
-    A file without one of the declared columns fails; it would read as nulls."""
-    missing = set(spec.names) - set(spark.read.parquet(path).columns)
+    A file without one of the declared columns fails; it would read as nulls.
+    ``checked`` says that this was ruled out before."""
+    missing = () if checked else set(spec.names) - set(spark.read.parquet(path).columns)
     if missing:
         raise ValueError(f"{path} lacks columns {sorted(missing)}")
     return spark.read.schema(spec.struct).parquet(path).select(*spec.names)
@@ -54,9 +50,12 @@ class Exports:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._checked: set[str] = set()
 
     def raw(self, table: str) -> DataFrame:
-        return read_export(self.spark, self.root, table)
+        rows = scan_table(self.spark, export_path(self.root, table), SPECS[table], table in self._checked)
+        self._checked.add(table)
+        return rows
 
     def distinct(self, table: str) -> DataFrame:
         return distinct_records(self.raw(table), SPECS[table].key)

@@ -43,6 +43,8 @@ def test_fingerprint_removes_literals_comments_and_formatting(spark):
         ("select *  from T where ID = 7 ;",),
         ("/* app */ SELECT * FROM t WHERE id = 3.5",),
         ("SELECT name FROM t2 WHERE s = 'it''s' AND x IN (1, 2)",),
+        ("SELECT '/*', price, '*/' FROM t",),
+        ("SELECT /* it's */ a /* isn't */, 'b'/**/ FROM t",),
     ]
     df = spark.createDataFrame(rows, "q string")
     got = [r[0] for r in df.select(statement_fingerprint("q")).collect()]
@@ -51,6 +53,8 @@ def test_fingerprint_removes_literals_comments_and_formatting(spark):
         "select * from t where id = ?",
         "select * from t where id = ?",
         "select name from t2 where s = ? and x in (?, ?)",
+        "select ?, price, ? from t",
+        "select a , ? from t",
     ]
 
 
