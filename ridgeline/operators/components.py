@@ -29,8 +29,8 @@ def min_label_components(records: DataFrame, memberships: DataFrame, node: str,
     members = memberships.select(node, key).distinct().checkpoint(eager=True)
     labels = records.select(node, F.col(node).alias("component")).checkpoint(eager=True)
     while True:
-        key_labels = members.join(labels, node).groupBy(key).agg(F.min("component").alias("_kl"))
-        offered = join_spread(members, key_labels, key, node).groupBy(node).agg(F.min("_kl").alias("_offer"))
+        key_labels = members.join(labels, node).groupBy(key).agg(F.min("component").alias("_kl"), F.count(F.lit(1)).alias("_n"))
+        offered = join_spread(members, key_labels, key, "_n", node).groupBy(node).agg(F.min("_kl").alias("_offer"))
         stepped = labels.join(offered, node, "left").select(
             node, F.least("component", F.coalesce("_offer", "component")).alias("component"), F.col("component").alias("_old")
         )
