@@ -7,10 +7,13 @@ on which all neighbours fit: 0 where they do and minus infinity where not.
 
 A long document is cut into chunks that are searched in parallel. For each
 piece that may lie across a chunk's start, a chunk tells which piece across its
-end can be reached from there. These transfer matrices are combined along the
-document, which fixes the piece at every cut, and each chunk then traces its
-own path back. Inside a chunk, words are looked up, as no piece goes from one
-word into the next.
+end can be reached from there. These transfer matrices are combined in pairs of
+neighbours, then pairs of pairs, until one is left for the document. Going back
+the same way fixes the piece at every cut, and each chunk then traces its own
+path.
+
+No piece goes from one word into the next. So in shorter documents, the library
+encodes each distinct word of a batch once, and the words' ids are put together.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +33,8 @@ from ridgeline.llm.shared import read_table, stored
 
 _GAP = "▁"
 _WORDS = re.compile(f"{_GAP}*[^{_GAP}]+|{_GAP}+")
+#: Texts are encoded in slices of about this many bytes.
+_SLICE_BYTES = 8_000_000
 #: A piece across a cut: how far it begins before the cut and ends after it.
 State = tuple[int, int]
 
@@ -52,7 +58,7 @@ class Pieces:
             self.texts[i] = bytes([b])
         if any(_GAP in piece.lstrip(_GAP) for piece in self.ids):
             raise ValueError("the model has pieces that go beyond a word")
-        self.words: dict[str, bytes] = {}
+        self.model = model
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -110,21 +116,23 @@ class Pieces:
                         came[at, stop, state] = start
         return exits, came
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text as 32-bit numbers."""
-        if not text:
-            return b""
-        found = []
-        for word in _WORDS.findall(_GAP + text.replace(" ", _GAP)):
-            ids = self.words.get(word)
-            if ids is None:
-                ids = self.numbers(self.merge(word) if len(word) <= 200 else self.search(word))
-                if len(self.words) > 300_000:
-                    self.words.clear()
-                if len(word) <= 200:
-                    self.words[word] = ids
-            found.append(ids)
-        return b"".join(found)
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of whole texts. A word here begins with the blanks before it, and every
+        text with a blank of its own."""
+        texts = pc.replace_substring(pc.fill_null(texts, ""), _GAP, " ")
+        border = next(c for c in map(chr, range(0xE000, 0xF900)) if not pc.any(pc.match_substring(texts, c)).as_py())
+        begun = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
+        words = pc.split_pattern(pc.replace_substring_regex(begun, "( +)", border + r"\1"), border)
+        bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
+        found = words.flatten().dictionary_encode()
+        real = np.ones(len(found), bool)
+        real[bounds[:-1]] = False  # nothing stands before a text's first border
+        # The library adds a blank to what it encodes, and gives nothing no ids.
+        blank = [self.model.piece_to_id(_GAP)]
+        distinct = self.model.encode([word[1:] for word in found.dictionary.to_pylist()], num_threads=1)
+        ids = pa.array([some or blank for some in distinct], pa.list_(pa.int32())).take(found.indices.filter(pa.array(real)))
+        ends = ids.offsets.to_numpy()[bounds - np.arange(len(bounds))]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.values)
 
     def possible(self, text: str, cut: int) -> dict[State, str]:
         """Pieces that may lie across or end at ``cut``."""
@@ -142,40 +150,6 @@ class Pieces:
             start, at = before, start
         return parts[::-1]
 
-    def search(self, text: str, chunk: int = 2000) -> list[str]:
-        """Encode a text without word ends chunk by chunk."""
-        cuts = [*range(0, len(text), chunk), len(text)]
-        window = [(max(0, a - self.longest), min(len(text), b + self.longest)) for a, b in zip(cuts, cuts[1:], strict=False)]
-        steps = []
-        for (low, high), a, b in zip(window, cuts, cuts[1:], strict=False):
-            part = text[low:high]
-            steps.append(self.paths(part, a - low, b - low, self.possible(part, a - low))[0])
-        parts: list[str] = []
-        for (low, high), a, b, (entry, leave) in zip(window, cuts, cuts[1:], chosen(steps), strict=False):
-            parts += self.trace(text[low:high], a - low, b - low, entry, leave)
-        return parts
-
-
-def chosen(steps: list[dict[State, dict[State, None]]]) -> list[tuple[State, State]]:
-    """Combine the transfer matrices of a text's chunks: each chunk's entry and exit."""
-    reachable, ways = {(0, 0)}, []
-    for step in steps:
-        way = {leave: next((e for e in entries if e in reachable), None) for leave, entries in step.items()}
-        way = {leave: entry for leave, entry in way.items() if entry is not None}
-        ways.append(way)
-        reachable = set(way)
-    leave = next(state for state in reachable if state[1] == 0)
-    found = []
-    for way in reversed(ways):
-        found.append((way[leave], leave))
-        leave = way[leave]
-    return found[::-1]
-
-
-def _lists(rows: list[bytes]) -> pa.ListArray:
-    ends = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), np.int32)))
-
 
 def encode(docs: DataFrame, model_file: str, long_chars: int = 100_000) -> DataFrame:
     """Encode ``docs`` (doc_id, text): doc_id, text, ids (array of int).
@@ -188,8 +162,10 @@ def encode(docs: DataFrame, model_file: str, long_chars: int = 100_000) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [pieces.encode(text.as_py() or "") for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), _lists(ids)], ["doc_id", "text", "ids"])
+            step = max(1, int(len(batch) * _SLICE_BYTES / max(batch.nbytes, 1)))
+            for at in range(0, len(batch), step):
+                doc_id, text = batch.slice(at, step).columns
+                yield pa.RecordBatch.from_arrays([doc_id, text, pieces.encode(text)], ["doc_id", "text", "ids"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     is_long = F.coalesce(F.char_length("text") > long_chars, F.lit(False))
@@ -214,46 +190,80 @@ def _encode_long(texts: DataFrame, pieces: Pieces, size: int) -> DataFrame:
         )
         .repartition("print", "chunk")
     )
-    across = "print long, chunk int, entry_before int, entry_after int, leave_before int, leave_after int"
+    across = "print long, chunk int, enter struct<before: int, after: int>, leave struct<before: int, after: int>"
 
     def transfer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = [field.split()[0] for field in across.split(", ")]
+        def state(at: State) -> dict:
+            return {"before": at[0], "after": at[1]}
+
         for frame in frames:
             for row in frame.itertuples():
                 exits, _ = pieces.paths(row.part, row.begin, row.end, pieces.possible(row.part, row.begin))
-                yield pd.DataFrame([(row.print, row.chunk, *e, *x) for x, entries in exits.items() for e in entries], columns=names)
-
-    def combine(frame: pd.DataFrame) -> pd.DataFrame:
-        """The matrices of one text hold a few numbers for each chunk."""
-        steps: list[dict] = [{} for _ in range(frame.chunk.max() + 1)]
-        for row in frame.itertuples():
-            entry, leave = (row.entry_before, row.entry_after), (row.leave_before, row.leave_after)
-            steps[row.chunk].setdefault(leave, {})[entry] = None
-        rows = [(frame.print.iloc[0], i, *entry, *leave) for i, (entry, leave) in enumerate(chosen(steps))]
-        return pd.DataFrame(rows, columns=frame.columns)
+                found = [(row.print, row.chunk, state(e), state(x)) for x, entries in exits.items() for e in entries]
+                yield pd.DataFrame(found, columns=["print", "chunk", "enter", "leave"])
 
     def trace(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = [
                 np.frombuffer(pieces.numbers(pieces.trace(
-                    r.part, r.begin, r.end, (r.entry_before, r.entry_after), (r.leave_before, r.leave_after)
+                    r.part, r.begin, r.end, (r.enter["before"], r.enter["after"]), (r.leave["before"], r.leave["after"])
                 )), np.int32) for r in frame.itertuples()
             ]
             yield pd.DataFrame({"print": frame["print"], "chunk": frame["chunk"], "ids": found})
 
-    cuts = chunks.mapInPandas(transfer, across).groupBy("print").applyInPandas(combine, across)
+    cuts = chosen(stored(chunks.mapInPandas(transfer, across)))
     traced = chunks.join(cuts, ["print", "chunk"]).mapInPandas(trace, "print long, chunk int, ids array<int>")
     in_order = F.array_sort(F.collect_list(F.struct("chunk", "ids")))
     return traced.groupBy("print").agg(F.flatten(in_order["ids"]).alias("ids"))
 
 
+def chosen(steps: DataFrame) -> DataFrame:
+    """Where each chunk is entered and left on the way through its whole text.
+
+    ``steps`` (print, chunk, enter, leave) holds the transfer matrices: the ways through
+    each chunk. Two neighbours are multiplied by a join on the state between them, and a
+    last chunk without a neighbour goes on alone. The one way through the whole text is
+    then split again into its halves, down to the chunks.
+    """
+    half = F.floor(F.col("chunk") / 2).cast("int").alias("chunk")
+    levels, chunks = [steps], (steps.agg(F.max("chunk")).first()[0] or 0) + 1
+    while chunks > 1:
+        level = levels[-1]
+        left, right = level.filter("chunk % 2 = 0"), level.filter("chunk % 2 = 1")
+        right = right.select("print", half, F.col("enter").alias("middle"), F.col("leave").alias("out"))
+        alone = left.select("print", half, "enter", "leave").join(right, ["print", "chunk"], "left_anti")
+        both = left.select("print", half, "enter", F.col("leave").alias("middle")).join(right, ["print", "chunk", "middle"])
+        levels.append(stored(both.select("print", "chunk", "enter", F.col("out").alias("leave")).distinct().unionByName(alone)))
+        chunks = (chunks + 1) // 2
+    # A text begins at its first piece and ends with its last one.
+    whole = levels.pop().filter("enter.before = 0 AND enter.after = 0 AND leave.after = 0")
+    ways = whole.groupBy("print", "chunk").agg(F.min(F.struct("enter", "leave")).alias("way")).select("print", "chunk", "way.*")
+    for level in reversed(levels):
+        parent = ways.select("print", F.col("chunk").alias("pair"), F.col("enter").alias("begin"), F.col("leave").alias("end"))
+        inside = level.withColumn("pair", F.floor(F.col("chunk") / 2).cast("int")).join(parent, ["print", "pair"])
+        left, right = inside.filter("chunk % 2 = 0 AND enter = begin"), inside.filter("chunk % 2 = 1 AND leave = end")
+        right = right.select("print", "pair", F.col("enter").alias("middle"))
+        # A half without a neighbour has its pair's way.
+        met = left.join(right, ["print", "pair"], "left").filter(F.col("leave") == F.coalesce("middle", "end"))
+        split = stored(met.groupBy("print", "pair", "begin", "end").agg(F.min("leave").alias("middle"), F.max(F.col("middle").isNotNull()).alias("two")))
+        first = split.select("print", (F.col("pair") * 2).alias("chunk"), F.col("begin").alias("enter"), F.col("middle").alias("leave"))
+        second = split.filter("two").select("print", (F.col("pair") * 2 + 1).alias("chunk"), F.col("middle").alias("enter"), F.col("end").alias("leave"))
+        ways = first.unionByName(second)
+    return ways
+
+
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add ``decoded``, the text that the ``ids`` of each row stand for."""
-    texts = Pieces(model_file).texts
+    texts = pa.array(Pieces(model_file).texts, pa.binary())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [b"".join(map(texts.__getitem__, ids.values.to_pylist()))[1:].decode("utf-8", "replace") for ids in batch.column("ids")]
+            ids = batch.column("ids")
+            joined = texts.take(ids.flatten())
+            # One buffer has the bytes of all texts in a row, and these are their ends.
+            ends = np.frombuffer(joined.buffers()[1], np.int32)[ids.offsets.to_numpy() - ids.offsets[0].as_py()]
+            data = memoryview(joined.buffers()[2] or b"")
+            found = [str(data[a + 1 : b], "utf-8", "replace") for a, b in zip(ends, ends[1:])]
             yield batch.append_column("decoded", pa.array(found, pa.string()))
 
     return encoded.mapInArrow(run, encoded.schema.simpleString()[7:-1].replace(":", " ") + ", decoded string")
