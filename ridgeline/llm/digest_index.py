@@ -69,9 +69,10 @@ def drop_copies(docs: DataFrame, table: str) -> DataFrame:
     kept = add_documents(docs.select("doc_id", "text"), table).filter("kept").select(
         F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest")
     ).distinct()
-    marked = docs.withColumn("_text_digest", text_digest(F.col("text")))
-    same = (F.col("_text_digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id"))
-    return marked.join(kept, same).dropDuplicates(["doc_id", "_text_digest"]).select(*docs.columns)
+    # A row travels as one column, so its columns may have any names.
+    marked = docs.select(F.struct("*").alias("doc"), "doc_id", text_digest(F.col("text")).alias("text_digest"))
+    same = (F.col("text_digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    return marked.join(kept, same).dropDuplicates(["doc_id", "text_digest"]).select("doc.*")
 
 
 def corpus_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -280,7 +280,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without near duplicates: of each group the smallest doc_id stays.
     Rows without doc_id stay, as nothing is known about them."""
     dropped = near_duplicates(docs, **options).filter("doc_id != component_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_id"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["_id"], "left_anti")
 
 
 def corpus_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -112,11 +112,12 @@ def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     repeats = repeated_lines(docs.select("doc_id", "text"), **options).groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_set("line_no").alias("_repeats")
     )
-    kept = F.array_join(
-        F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_repeats", i)), "\n"
-    )
-    joined = docs.join(repeats, docs["doc_id"].eqNullSafe(F.col("_id")), "left")
-    return joined.withColumn("text", F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)
+    text = F.col("doc.text")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_repeats", i)), "\n")
+    # A row travels as one column, so its columns may have any names.
+    joined = docs.select(F.struct("*").alias("doc")).join(repeats, F.col("doc.doc_id").eqNullSafe(F.col("_id")), "left")
+    cleaned = F.when(F.col("_repeats").isNull(), text).otherwise(kept)
+    return joined.select(F.col("doc").withField("text", cleaned).alias("doc")).select("doc.*")
 
 
 def corpus_repeated_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -91,12 +91,12 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
         F.col("copies").cast("int").alias("_copies"),
     )
     same = (
-        F.xxhash64(docs["text"]) == F.col("_print")
-    ) & docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].eqNullSafe(F.col("_source"))
+        F.xxhash64("doc.text") == F.col("_print")
+    ) & F.col("doc.doc_id").eqNullSafe(F.col("_id")) & F.col("doc.source").eqNullSafe(F.col("_source"))
+    # A row travels as one column, so its columns may have any names.
     return (
-        docs.join(taken, same)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*[docs[c] for c in docs.columns])
+        docs.select(F.struct("*").alias("doc")).join(taken, same)
+        .select("doc", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("doc.*")
     )
 
 

@@ -141,9 +141,7 @@ def quality_score(model: np.ndarray, text: Column) -> Column:
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Rows of ``docs`` whose text scores at least ``threshold``, columns unchanged."""
     model = fit_quality(docs, labels)
-    return docs.withColumn("_quality_score", quality_score(model, F.col("text"))).filter(
-        F.col("_quality_score") >= threshold
-    ).select(*docs.columns)
+    return docs.filter(quality_score(model, F.col("text")) >= threshold)
 
 
 def corpus_quality(spark: SparkSession, root: str) -> DataFrame:
