@@ -1,7 +1,7 @@
 """Turn raw documents into training data: five stages, each on all that the last one kept.
 
 ``run`` writes the result of every stage as a Parquet table in the warehouse
-and reads it again for the next, so a failed stage can be repeated alone.
+and reads it again for the next, so a lost executor costs work of one stage only.
 """
 
 from __future__ import annotations
