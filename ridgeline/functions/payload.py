@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
-def keys(payload: Column) -> Column:
-    """Top-level keys of a complete JSON object; null for anything else.
+def is_json(payload: Column) -> Column:
+    """Whether the payload is one complete JSON value.
 
-    The parser stops after the object, so text behind it only shows when the
+    The parser stops after the value, so text behind it only shows when the
     payload is read as a field with another field after it.
     """
     inside = F.concat(F.lit('{"payload":'), payload, F.lit(',"end":0}'))
-    whole = F.json_object_keys(inside) == F.array(F.lit("payload"), F.lit("end"))
-    return F.when(whole, F.json_object_keys(payload))
+    return F.coalesce(F.json_object_keys(inside) == F.array(F.lit("payload"), F.lit("end")), F.lit(False))
+
+
+def keys(payload: Column) -> Column:
+    """Top-level keys of a complete JSON object; null for anything else."""
+    return F.when(is_json(payload), F.json_object_keys(payload))
 
 
 def parsed(payload: Column) -> Column:

@@ -16,6 +16,8 @@ projection shares one exchange (Spark reuses identical sub-plans).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeline.schemas import SPECS, TableSpec
@@ -25,6 +27,11 @@ def export_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+def export_key(root: str) -> str:
+    """A short name for an export folder, to tell apart what jobs keep for each."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
 def scan_table(spark: SparkSession, path: str, spec: TableSpec, checked: bool = False) -> DataFrame:
     """Read a Parquet table under its declared schema (columns in spec order).
     A file without one of the declared columns fails; it would read as nulls.
