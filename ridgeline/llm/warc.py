@@ -3,7 +3,8 @@
 Pages with equal payloads are stored once: the first is a response record and
 the others revisit it. The reader checks every record. Where a check fails it
 looks for the next valid gzip member or version line, goes on from there, and
-reports the bytes in between as a gap instead of failing or losing the rest.
+reports the bytes in between as a gap instead of failing or losing the rest. Inside
+a gzip member it does the same with whatever can be unpacked.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ from ridgeline.session import warehouse_root
 
 _ID = "urn:page:"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+_START = re.compile(_VERSION.pattern + rb"|\x1f\x8b\x08")
+#: Gzip members are read in blocks of so many bytes, damaged ones again in small ones.
+_BLOCK, _SMALL_BLOCK = 65_536, 64
 
 RECORD = (
     "file string, offset long, length long, record_type string, record_id string, target_uri string, "
@@ -62,7 +66,7 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 100, records_p
     record = F.concat(
         F.lit(f"WARC/1.1{end}WARC-Type: "), F.when(is_revisit, F.lit("revisit")).otherwise(F.lit("response")),
         F.lit(f"{end}WARC-Record-ID: <{_ID}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
-        F.lit(f">{end}WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.lit(f">{end}WARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.lit(f"{end}WARC-Target-URI: "), uri,
         F.when(is_revisit, F.concat(F.lit(f"{end}WARC-Profile: {_PROFILE}{end}WARC-Refers-To: <{_ID}"), F.col("first"), F.lit(">")))
         .otherwise(F.lit("")),
@@ -84,7 +88,7 @@ def _fields(head: bytes) -> dict[str, str]:
 
 def parse_record(data: bytes, at: int) -> tuple[int, dict]:
     """The record at ``at``, as (end, fields); ValueError says which check failed."""
-    if not re.compile(rb"WARC/1\.[01]\r\n").match(data, at):
+    if not _VERSION.match(data, at):
         raise ValueError("no version line")
     head_end = data.find(b"\r\n\r\n", at)
     if head_end < 0:
@@ -118,48 +122,80 @@ def parse_record(data: bytes, at: int) -> tuple[int, dict]:
     }
 
 
-def _member(data: bytes, at: int) -> tuple[int, list[dict]]:
-    """Records of the gzip member at ``at``, or the plain record there."""
-    if data[at : at + 2] != b"\x1f\x8b":
-        end, record = parse_record(data, at)
-        return end, [record]
-    unzip = zlib.decompressobj(31)
+def _unzip(data: bytes, at: int, block: int = _BLOCK) -> tuple[bytes, int | None, str]:
+    """What can be unpacked of the gzip member at ``at``, where the member ends (None
+    if that can't be told), and the problem met."""
+    unzip, parts, fed = zlib.decompressobj(31), [], at
     try:
-        plain = unzip.decompress(memoryview(data)[at:])
+        while not unzip.eof and fed < len(data):
+            parts.append(unzip.decompress(data[fed : fed + block]))
+            fed += block
     except zlib.error as e:
-        raise ValueError(f"gzip member: {e}") from None
+        if block > _SMALL_BLOCK:  # the block with the damage may have begun well
+            return _unzip(data, at, _SMALL_BLOCK)
+        return b"".join(parts), None, f"gzip member: {e}"
     if not unzip.eof:
-        raise ValueError("gzip member without end")
-    inner, records = 0, []
-    while inner < len(plain):
-        inner, record = parse_record(plain, inner)
-        records.append(record)
-    return len(data) - len(unzip.unused_data), records
+        return b"".join(parts), None, "gzip member without end"
+    return b"".join(parts), min(fed, len(data)) - len(unzip.unused_data), ""
+
+
+def _unpacked(plain: bytes) -> tuple[list[dict], str]:
+    """All valid records of unpacked bytes, and the first problem among them."""
+    at, records, problem = 0, [], ""
+    while at < len(plain):
+        try:
+            at, record = parse_record(plain, at)
+            records.append(record)
+        except ValueError as e:
+            problem = problem or str(e)
+            after = _VERSION.search(plain, at + 1)
+            at = after.start() if after else len(plain)
+    return records, problem
+
+
+def _read(data: bytes, at: int) -> tuple[list[dict], int | None, str]:
+    """Records of the gzip member at ``at``, or the plain record there, their end and problem."""
+    if data[at : at + 2] == b"\x1f\x8b":
+        plain, end, problem = _unzip(data, at)
+        records, inner = _unpacked(plain)
+        return records, end, problem or inner
+    try:
+        end, record = parse_record(data, at)
+        return [record], end, ""
+    except ValueError as e:
+        return [], None, str(e)
 
 
 def salvage(data: bytes) -> Iterator[dict]:
     """All valid records of an archive, and a ``gap`` for each damaged stretch.
 
-    Every record has the offset and length of its bytes, or of its gzip member.
+    Every record has the offset and length of its bytes, or of its gzip member. A
+    member with records and damage gives the records, then a gap for the member.
     """
-    at, lost, problem = 0, None, ""
+
+    def gap(begin: int, end: int, problem: str) -> dict:
+        return {"record_type": "gap", "offset": begin, "length": end - begin, "problem": problem}
+
+    at, lost, first_problem = 0, None, ""
     while at < len(data):
-        try:
-            end, records = _member(data, at)
-        except ValueError as e:
-            if lost is None:
-                lost, problem = at, str(e)
+        records, end, problem = _read(data, at)
+        if end is None:
             after = _START.search(data, at + 1)
-            at = after.start() if after else len(data)
-            continue
-        if lost is not None:
-            yield {"record_type": "gap", "offset": lost, "length": at - lost, "problem": problem}
-            lost = None
-        for record in records:
-            yield record | {"offset": at, "length": end - at}
+            end = after.start() if after else len(data)
+        if problem and not records:
+            if lost is None:
+                lost, first_problem = at, problem
+        else:
+            if lost is not None:
+                yield gap(lost, at, first_problem)
+                lost = None
+            for record in records:
+                yield record | {"offset": at, "length": end - at}
+            if problem:
+                yield gap(at, end, problem)
         at = end
     if lost is not None:
-        yield {"record_type": "gap", "offset": lost, "length": at - lost, "problem": problem}
+        yield gap(lost, at, first_problem)
 
 
 def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:

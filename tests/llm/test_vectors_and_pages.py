@@ -1,6 +1,8 @@
 """Near-duplicate vectors against all pairs, and archives with damage. All rows are made up."""
 
 import gzip
+import random
+import time
 
 import numpy as np
 
@@ -47,3 +49,33 @@ def test_damage_costs_only_the_damaged_record():
         found = list(warc.salvage(first + second[:-12] + third))
         assert [r["record_type"] for r in found] == ["resource", "gap", "resource"]
         assert (found[1]["offset"], found[1]["length"]) == (len(first), len(second) - 12)
+
+
+def test_records_of_a_damaged_member_are_recovered():
+    def record(i: int) -> bytes:
+        body = random.Random(i).randbytes(3000)
+        return b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <r:%d>\r\nContent-Length: 3000\r\n\r\n%b\r\n\r\n" % (i, body)
+
+    def found(data: bytes) -> list[str]:
+        return [r.get("record_id", r["record_type"]) for r in warc.salvage(data)]
+
+    records = [record(i) for i in range(6)]
+    together, last = gzip.compress(b"".join(records)), gzip.compress(record(9))
+    assert found(together + last) == [f"r:{i}" for i in (0, 1, 2, 3, 4, 5, 9)]
+    # A record that was damaged before it was packed, a member cut short, and one with wrong bytes.
+    records[2] = records[2].replace(b"Content-Length: 3000", b"Content-Length: 2999")
+    assert found(gzip.compress(b"".join(records)) + last) == ["r:0", "r:1", "r:3", "r:4", "r:5", "gap", "r:9"]
+    assert found(together[: len(together) // 2] + last)[:2] == ["r:0", "r:1"]
+    assert found(together[: len(together) // 2] + last)[-2:] == ["gap", "r:9"]
+
+
+def test_reading_time_grows_with_the_archive():
+    one = gzip.compress(b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 4\r\n\r\nbody\r\n\r\n")
+
+    def seconds(members: int) -> float:
+        begun = time.process_time()
+        assert sum(1 for _ in warc.salvage(one * members)) == members
+        return time.process_time() - begun
+
+    seconds(1000)
+    assert seconds(80_000) < 12 * seconds(20_000)
