@@ -9,16 +9,27 @@ Lines that meet in the index are compared by a banded edit distance.
 A line is first compared to the earliest line it meets. Only lines that this
 does not settle are compared to the others, so many variants of one line cost
 one comparison each instead of one for each pair.
+
+Where many lines share a segment, these meet again under stricter keys. Cut into
+four segments for each edit, two lines within k edits differ in k of them at most,
+so they agree in all others for some choice of k. One key stands for each choice.
 """
 
 from __future__ import annotations
 
+import json
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.llm.shared import broadcast_if_small, read_table, stored
 
 
+#: Lines under one segment key that are compared without stricter keys.
+FEW = 16
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """doc_id, line_no from 0, line and its hash, without blank lines."""
     return (
@@ -45,19 +56,55 @@ def segment_keys(line: Column, size: Column, edits: int) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def _verified(pairs: DataFrame, first: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
-    """Hashes of lines (``hash``) within ``edits`` edits of their ``other`` line.
-
-    Texts are taken from the place where a line first stands, as a common line
-    stands in very many."""
-    wanted = stored(first.join(pairs.select("hash").union(pairs.select("other")).distinct(), "hash").select("hash", "first.*"))
-    texts = stored(
+def _choices(edits: int) -> list[dict]:
+    """How a line can look for a partner ``less`` characters shorter: which segments may
+    differ, and how far the stretches between them are shifted."""
+    segments, found = 4 * edits, []
+    for number, skipped in enumerate(combinations(range(segments), edits)):
+        borders = list(zip((0, *(i + 1 for i in skipped)), (*skipped, segments)))
+        for shifts in product(range(-edits, edits + 1), repeat=edits):
+            needed = sum(abs(b - a) for a, b in zip((0, *shifts), shifts))
+            if needed <= edits and shifts[-1] >= 0:
+                stretches = [{"begin": a, "end": b, "shift": s} for (a, b), s in zip(borders, (0, *shifts))]
+                found.append({"number": number, "less": shifts[-1], "own": not any(shifts), "stretches": stretches})
+    return found
+
+
+def strict_pairs(lines: DataFrame, edits: int) -> DataFrame:
+    """Pairs (hash, other) of ``lines`` (hash, line, first) that agree but for ``edits``
+    segments. ``other`` is the earlier one."""
+    kind = "array<struct<number: int, less: int, own: boolean, stretches: array<struct<begin: int, end: int, shift: int>>>>"
+    choice = F.explode(F.from_json(F.lit(json.dumps(_choices(edits))), kind)).alias("c")
+    length = F.char_length("line") - F.col("c.less")
+
+    def at(segment: Column) -> Column:
+        return F.floor(length * segment / (4 * edits)).cast("int")
+
+    parts = F.transform("c.stretches", lambda s: F.substr("line", at(s["begin"]) + s["shift"] + 1, at(s["end"]) - at(s["begin"])))
+    keys = stored(lines.select("hash", "first", "line", choice).select("hash", "first", "c.own", F.xxhash64("c.number", length, parts).alias("key")))
+    index = keys.filter("own").select("key", F.col("hash").alias("hash2"), F.col("first").alias("first2"))
+    met, later = keys.join(index, "key").filter("hash != hash2"), F.col("first2") < F.col("first")
+    return met.select(
+        F.when(later, F.col("hash")).otherwise(F.col("hash2")).alias("hash"), F.when(later, F.col("hash2")).otherwise(F.col("hash")).alias("other")
+    ).distinct()
+
+
+def _texts(hashes: DataFrame, first: DataFrame, lines: DataFrame) -> DataFrame:
+    """The line of each hash, taken from the place where it first stands, as a common
+    line stands in very many."""
+    wanted = stored(first.join(hashes, "hash").select("hash", "first.*"))
+    return stored(
         lines.alias("l").join(
             broadcast_if_small(wanted).alias("w"),
             (F.col("l.hash") == F.col("w.hash")) & (F.col("l.line_no") == F.col("w.line_no"))
             & F.col("l.doc_id").eqNullSafe(F.col("w.doc_id")),
         ).groupBy("l.hash").agg(F.first("line").alias("line"))
     )
+
+
+def _verified(pairs: DataFrame, first: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """Hashes of lines (``hash``) within ``edits`` edits of their ``other`` line."""
+    texts = _texts(pairs.select("hash").union(pairs.select("other")).distinct(), first, lines)
     return (
         pairs.join(texts, "hash").join(texts.select(F.col("hash").alias("other"), F.col("line").alias("_line")), "other")
         .filter(F.levenshtein("line", "_line", edits) >= 0).select("hash").distinct()
@@ -82,9 +129,9 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> Da
         lines.select("hash", "line").distinct().filter(size >= least_chars)
         .select("hash", F.explode(segment_keys(F.col("line"), size, edits)).alias("key"))
         .withColumn("lines", F.count(F.lit(1)).over(Window.partitionBy("key")))
-        .filter("lines > 1").drop("lines")
+        .filter("lines > 1").select("hash", "key", (F.col("lines") > FEW).alias("many"))
     )
-    met = stored(stored(met).join(first.drop("times"), "hash"))
+    met = stored(met.join(first.drop("times"), "hash"))
     earliest = met.groupBy("key").agg(F.min(F.struct("first", "hash")).alias("best"))
     pairs = stored(
         met.join(earliest, "key").filter(F.col("hash") != F.col("best.hash"))
@@ -92,10 +139,13 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> Da
     )
     settled = stored(_verified(pairs, first, lines, edits))
     open_ = met.join(settled, "hash", "left_anti")
-    earlier = met.select("key", F.col("hash").alias("other"), F.col("first").alias("other_first"))
-    rest = stored(
-        open_.join(earlier, "key").filter("other_first < first").select("hash", "other").distinct().join(pairs, ["hash", "other"], "left_anti")
-    )
+    earlier = met.filter("NOT many").select("key", F.col("hash").alias("other"), F.col("first").alias("other_first"))
+    rest = open_.filter("NOT many").join(earlier, "key").filter("other_first < first").select("hash", "other")
+    if edits:
+        crowd = met.filter("many").join(open_.filter("many").select("key").distinct(), "key", "left_semi").select("hash").distinct()
+        crowd = _texts(crowd, first, lines).join(first.select("hash", "first"), "hash")
+        rest = rest.union(strict_pairs(crowd, edits).join(settled, "hash", "left_anti").select("hash", "other"))
+    rest = stored(rest.distinct().join(pairs, ["hash", "other"], "left_anti"))
     near = stored(settled.union(_verified(rest, first, lines, edits)))
     known = stored(
         first.join(near.withColumn("near", F.lit(True)), "hash", "left").filter("times > 1 or near")

@@ -100,6 +100,36 @@ def test_repeated_lines(spark):
     assert cleaned == {1: base, 2: "\nshort", 3: "shore", 4: None}
 
 
+@pytest.mark.parametrize("few", [0, 16, 10**6], ids=["strict keys", "both", "segments only"])
+def test_repeated_lines_equal_all_pairs(spark, monkeypatch, few):
+    """Made-up variants of two lines, up to four edits away, which share most segments."""
+    monkeypatch.setattr(line_dedup, "FEW", few)
+    draw = random.Random(9)
+    lines = []
+    for i in range(160):
+        text = list("the quick brown fox jumps over it" if i % 2 else "a line of just some length")
+        for _ in range(draw.randrange(5)):
+            at = draw.randrange(len(text))
+            text[at : at + draw.randrange(2)] = draw.choice(["", "x", "é", "zz"])
+        lines.append("".join(text))
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    def repeats(i):
+        return any(a == lines[i] or min(len(a), len(lines[i])) >= 20 and distance(a, lines[i]) <= 2 for a in lines[:i])
+
+    docs = spark.createDataFrame([(i // 4, "\n".join(lines[i : i + 4])) for i in range(0, 160, 4)], "doc_id long, text string")
+    want = {(i // 4, i % 4) for i in range(160) if repeats(i)}
+    assert 40 < len(want) < 150
+    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == want
+
+
 def test_suffix_tree_probabilities_add_up(spark):
     texts = ["red fish blue fish", "red fish blue sky"] * 40 + ["green sky", "", None]
     tree = suffix_tree.fit(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
