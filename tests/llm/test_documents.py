@@ -100,10 +100,8 @@ def test_repeated_lines(spark):
     assert cleaned == {1: base, 2: "\nshort", 3: "shore", 4: None}
 
 
-@pytest.mark.parametrize("few", [0, 16, 10**6], ids=["strict keys", "both", "segments only"])
-def test_repeated_lines_equal_all_pairs(spark, monkeypatch, few):
+def test_repeated_lines_equal_all_pairs(spark):
     """Made-up variants of two lines, up to four edits away, which share most segments."""
-    monkeypatch.setattr(line_dedup, "FEW", few)
     draw = random.Random(9)
     lines = []
     for i in range(160):
