@@ -21,7 +21,7 @@ from ridgeline.plans.tables import (
 from ridgeline.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from ridgeline.session import checkpoint_root, warehouse_root
 from ridgeline.sources import versioned
-from ridgeline.sources.exports import Exports
+from ridgeline.sources.exports import Exports, export_path
 from ridgeline.streaming.jobs import SALES_SUMMARY_SCHEMA
 from ridgeline.streaming.runner import run_key
 
@@ -124,12 +124,13 @@ def nightly_reports(ex: Exports, as_of: str) -> dict[str, DataFrame]:
     The distinct order and line projections every report reads are
     checkpointed once, so the run deduplicates each table once instead of once
     per report, and a lost executor does not send the run back to the raw files.
+    Exports without supply terms give no restock alerts.
     """
     checkpoint_root(ex.spark)
     c, p = ex.customers, ex.products
     o = ex.order_cols("customer_id", "order_date", "status", "total_amount").checkpoint(eager=True)
     i = ex.item_cols("order_id", "product_id", "quantity", "unit_price", "discount").checkpoint(eager=True)
-    return {
+    found = {
         "table_counts": reports.table_counts(ex.raw("customers"), ex.raw("customer_orders"), ex.raw("products")),
         "orders_per_customer": reports.orders_per_customer(c, o),
         "monthly_revenue": reports.monthly_revenue(o, as_of),
@@ -165,9 +166,11 @@ def nightly_reports(ex: Exports, as_of: str) -> dict[str, DataFrame]:
         "orphan_references": sales.orphan_references(c, p, o, i),
         "late_arrival_report": sales.late_arrival_report(ex.orders),
         "product_return_rates": sales.product_return_rates(o, i),
-        "product_restock_alerts": sales.product_restock_alerts(p, o, i, ex.raw("supply_terms"), as_of),
         "shipping_method_delay": sales.shipping_method_delay(ex.orders),
     }
+    if versioned.exists(ex.spark, export_path(ex.root, "supply_terms")):
+        found["product_restock_alerts"] = sales.product_restock_alerts(p, o, i, ex.raw("supply_terms"), as_of)
+    return found
 
 
 def nightly_report_run(

@@ -526,8 +526,8 @@ def shipping_method_delay(orders: DataFrame) -> DataFrame:
     """
     delay = days_between(F.col("order_date"), F.col("created_at"))
     numbered = positions(
-        orders.filter(F.col("order_date").isNotNull()).select("shipping_method", delay.alias("_delay")),
-        [F.col("shipping_method"), F.col("_delay")], "_at",
+        orders.filter(F.col("order_date").isNotNull()).select("shipping_method", delay.alias("_delay"), "order_id"),
+        [F.col("shipping_method"), F.col("_delay"), F.col("order_id")], "_at",  # equal delays may span tasks
     )
     totals = numbered.groupBy(F.col("shipping_method").alias("_method")).agg(
         F.count(F.lit(1)).alias("orders"),

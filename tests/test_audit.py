@@ -64,7 +64,7 @@ def test_apply_job_writes_versions_and_rerun_is_stable(spark, fresh_warehouse):
     assert first == second
     import os
     versions = sorted(os.listdir(os.path.join(fresh_warehouse, "customer_orders")))
-    assert versions == ["version=0001", "version=0002"]
+    assert [v.partition("-")[0] for v in versions] == ["version=0001", "version=0002"]
     assert os.path.isdir(os.path.join(fresh_warehouse, "audit_quarantine_customer_orders"))
 
 

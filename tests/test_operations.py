@@ -1,5 +1,7 @@
 """Database build, nightly run, stored summary refresh and published views."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from ridgeline.plans import operations as ops
@@ -67,3 +69,10 @@ def test_build_database_derives_every_order_total(spark, fresh_warehouse):
     ops.build_retail_database(spark, 50, 10, 200, 600)
     orders, items = (versioned.read_latest(spark, f"{fresh_warehouse}/{t.name}", t.struct) for t in (ORDERS, ORDER_ITEMS))
     assert orders.count() == 200 and sales.order_total_reconciliation(orders, items).count() == 0
+
+
+def test_exports_without_supply_terms_give_the_other_reports(spark, tmp_path):
+    for table in ("customers", "products", "customer_orders", "order_items"):
+        os.symlink(os.path.join(data_dir("sf0.001"), f"{table}.parquet"), tmp_path / f"{table}.parquet")
+    found = ops.nightly_reports(Exports(spark, str(tmp_path)), "2027-01-01")
+    assert "product_restock_alerts" not in found and len(found) > 30
