@@ -33,9 +33,9 @@ from xxhash import xxh3_64_intdigest
 from ridgeline.llm.graph import components
 from ridgeline.llm.shared import broadcast_if_small, join_groups, read_table, stored
 
-#: A shingle is frequent from this share of all shingles on, so at most so many are.
-FREQUENT_SHARE = 2.0**-20
-
+#: Shingles are counted in so many slots, a block of them in one place.
+_SLOTS = 1 << 25
+_BLOCK = 1 << 14
 
 #: Random numbers for the bytes of a word, 0 for white space.
 _BYTES = np.random.default_rng(8).integers(0, 1 << 64, 256, np.uint64)
@@ -89,32 +89,46 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     return found[np.concatenate(([True], found[1:] != found[:-1]))]
 
 
-def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that many documents share, sorted, with their counts.
+def _commonness(docs: DataFrame, width: int) -> np.ndarray:
+    """For each slot of shingles, how far it lies above the usual number of documents.
 
-    What is frequent overall is as frequent in some batch of documents, so each
-    batch reports only those. Counts may miss some documents; they only order
-    the shingles and never decide a link.
+    A passage that documents share lifts its slots above the others at any number
+    of documents. Slots only order the shingles and never decide a link.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t.as_py(), width) for t in batch.column(0)]
-            found, times = np.unique(np.concatenate([*sets, np.empty(0, np.int64)]), return_counts=True)
-            often = times >= max(2, times.sum() * FREQUENT_SHARE)
-            total = pa.array([int(times.sum())] + [0] * int(often.sum()), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([None, *found[often].tolist()], pa.int64()), pa.array([0, *times[often].tolist()], pa.int64()), total],
-                ["shingle", "times", "total"],
-            )
-
-    counts = stored(
-        docs.select("text").mapInArrow(count, "shingle long, times long, total long")
-        .groupBy("shingle").agg(F.sum("times").alias("times"), F.sum("total").alias("total"))
+            slots = np.sort(np.concatenate([*sets, np.empty(0, np.int64)]) & (_SLOTS - 1))
+            blocks, starts = np.unique(slots // _BLOCK, return_index=True)
+            # All high bytes come before all low ones, as the sorted high ones compress well.
+            found = [
+                part.astype("<u2").view(np.uint8).reshape(-1, 2).T[::-1].tobytes()
+                for part in np.split(slots % _BLOCK, starts[1:]) if len(part)
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array(found, pa.binary())], ["block", "places"])
+
+    def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                high, low = np.frombuffer(found, np.uint8).reshape(2, -1).astype(np.int64)
+                if block not in counts:
+                    counts[block] = np.zeros(_BLOCK, np.int64)
+                counts[block] += np.bincount(high * 256 + low, minlength=_BLOCK)
+        for block, times in counts.items():
+            above = np.maximum(times - times.mean(), 0) / np.sqrt(times.mean() + 1)
+            level = np.minimum(12 * np.log2(1 + above), 255).astype(np.uint8)
+            yield pa.RecordBatch.from_pydict({"block": [block], "level": [level.tobytes()]})
+
+    rows = (
+        docs.select("text").mapInArrow(places, "block long, places binary").repartition("block")
+        .mapInArrow(levels, "block long, level binary").toArrow()
     )
-    total = counts.agg(F.sum("total")).first()[0] or 0
-    rows = counts.filter("shingle is not null").filter(F.col("times") >= max(2, total * FREQUENT_SHARE)).orderBy("shingle").toArrow()
-    return rows.column("shingle").to_numpy(), rows.column("times").to_numpy()
+    found = np.zeros((_SLOTS // _BLOCK, _BLOCK), np.uint8)
+    for block, level in zip(rows.column("block").to_pylist(), rows.column("level"), strict=True):
+        found[block] = np.frombuffer(level.as_buffer(), np.uint8)
+    return found.reshape(-1)
 
 
 def _enough(common: Column, sizes: Column, percent: int) -> Column:
@@ -182,19 +196,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     must repeat its text too; rows without doc_id are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
-    often, times = _frequent(docs, width)
+    common = _commonness(docs, width)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found = shingles(text.as_py(), width)
-                rank = np.zeros(len(found), np.int64)
-                if len(often) and len(found):
-                    at = np.minimum(np.searchsorted(often, found), len(often) - 1)
-                    rank = np.where(often[at] == found, times[at], 0)
                 length = len(found) - (percent * len(found) + 99) // 100 + 1 if len(found) else 0
-                prefix = found[np.lexsort((found, rank))][:length]
+                prefix = found[np.lexsort((found, common[found & (_SLOTS - 1)]))][:length]
                 rows.append((doc_id, len(found), _digest(found), _digest(prefix), prefix, _parity(found)))
             columns = list(zip(*rows, strict=True)) or [()] * 6
             yield pa.RecordBatch.from_arrays(
