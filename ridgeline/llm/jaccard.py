@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from ridgeline.llm.graph import components
 from ridgeline.llm.shared import broadcast_if_small, join_groups, read_table, stored
 
 #: Shingles are counted in so many slots, a block of them in one place.
-_SLOTS = 1 << 25
+_SLOTS = 1 << 24
 _BLOCK = 1 << 14
 
 #: Random numbers for the bytes of a word, 0 for white space.
@@ -98,31 +99,27 @@ def _commonness(docs: DataFrame, width: int) -> np.ndarray:
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t.as_py(), width) for t in batch.column(0)]
-            slots = np.sort(np.concatenate([*sets, np.empty(0, np.int64)]) & (_SLOTS - 1))
-            blocks, starts = np.unique(slots // _BLOCK, return_index=True)
+            sets = [(shingles(t.as_py(), width) & (_SLOTS - 1)).astype(np.int32) for t in batch.column(0)]
+            slots = np.sort(np.concatenate([*sets, np.empty(0, np.int32)]))
+            parts = np.split((slots % _BLOCK).astype("<u2"), np.searchsorted(slots, np.arange(_BLOCK, _SLOTS, _BLOCK)))
+            blocks = [i for i, part in enumerate(parts) if len(part)]
             # All high bytes come before all low ones, as the sorted high ones compress well.
-            found = [
-                part.astype("<u2").view(np.uint8).reshape(-1, 2).T[::-1].tobytes()
-                for part in np.split(slots % _BLOCK, starts[1:]) if len(part)
-            ]
+            found = [parts[i].view(np.uint8).reshape(-1, 2).T[::-1].tobytes() for i in blocks]
             yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array(found, pa.binary())], ["block", "places"])
 
     def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                high, low = np.frombuffer(found, np.uint8).reshape(2, -1).astype(np.int64)
-                if block not in counts:
-                    counts[block] = np.zeros(_BLOCK, np.int64)
-                counts[block] += np.bincount(high * 256 + low, minlength=_BLOCK)
-        for block, times in counts.items():
+        rows = ((b.as_py(), found.as_py()) for batch in batches for b, found in zip(*batch.columns, strict=True))
+        for block, same in groupby(rows, lambda row: row[0]):
+            times = np.zeros(_BLOCK, np.int64)
+            for _, found in same:
+                high, low = np.frombuffer(found, np.uint8).reshape(2, -1).astype(np.int32)
+                times += np.bincount(high * 256 + low, minlength=_BLOCK)
             above = np.maximum(times - times.mean(), 0) / np.sqrt(times.mean() + 1)
             level = np.minimum(12 * np.log2(1 + above), 255).astype(np.uint8)
             yield pa.RecordBatch.from_pydict({"block": [block], "level": [level.tobytes()]})
 
     rows = (
-        docs.select("text").mapInArrow(places, "block long, places binary").repartition("block")
+        docs.select("text").mapInArrow(places, "block long, places binary").repartition("block").sortWithinPartitions("block")
         .mapInArrow(levels, "block long, level binary").toArrow()
     )
     found = np.zeros((_SLOTS // _BLOCK, _BLOCK), np.uint8)
