@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.operators.keys import top_k_per_group
 from ridgeline.operators.spread import join_spread
+from ridgeline.session import checkpoint_root
 from ridgeline.sources.exports import Exports
 
 # --------------------------------------------------------- product_recommendations
@@ -85,19 +87,53 @@ def basket_rules(items: DataFrame, min_orders: int = 2) -> DataFrame:
     """Which product completes a basket, for all sets of three or more products that at
     least ``min_orders`` orders hold.
 
-    Spark's FP-growth finds the sets: it mines the orders of each frequent product
-    separately, so no task needs all baskets.
+    Sets grow by one product at a time. Two frequent sets of an order that differ only in
+    their last product make a larger one, and those that enough orders hold go on. Products
+    stand in sets from rare to common, so a product that most orders hold makes few sets.
     """
-    baskets = items.groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
-    total = baskets.count()
-    # Half an order less keeps rounding from excluding sets at the limit.
-    share = min(1.0, (min_orders - 0.5) / max(total, 1))
-    model = FPGrowth(minSupport=share, minConfidence=0.0).fit(baskets)
-    rules = model.associationRules.filter(F.size("antecedent") > 1).select(
-        F.array_sort("antecedent").alias("basket"), F.col("consequent")[0].alias("then_product"),
-        F.round(F.col("support") * total).cast("long").alias("orders_together"), "confidence", "lift",
+    checkpoint_root(items.sparkSession)
+    lines = items.select("order_id", "product_id").distinct()
+    total = max(lines.select("order_id").distinct().count(), 1)
+    products = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("held")).filter(F.col("held") >= min_orders)
+    products = products.checkpoint(eager=True)
+    # A set in an order: its products but the last, the last one, and how many orders hold that one.
+    sets = join_spread(lines, products, "product_id", "held", "order_id").select(
+        "order_id", F.array().cast("array<bigint>").alias("first"), F.col("product_id").alias("last"), "held"
+    )
+    levels = []
+    while True:
+        larger = larger_sets(sets)
+        frequent = larger.groupBy("products").agg(F.count(F.lit(1)).alias("together"))
+        frequent = frequent.filter(F.col("together") >= min_orders).checkpoint(eager=True)
+        levels.append(frequent)
+        if frequent.isEmpty():
+            break
+        sets = join_spread(larger, frequent, "products", "together", "order_id").select(
+            "order_id", F.expr("slice(products, 1, size(products) - 1)").alias("first"),
+            F.element_at("products", -1).alias("last"), "held",
+        ).checkpoint(eager=True)
+    found = reduce(DataFrame.unionByName, levels)
+    parts = found.select(F.array_sort("products").alias("basket"), F.col("together").alias("with_basket"))
+    return (
+        found.filter(F.size("products") > 2)
+        .select("products", F.explode("products").alias("then_product"), F.col("together").alias("orders_together"))
+        .withColumn("basket", F.array_sort(F.array_remove("products", F.col("then_product"))))
+        .join(parts, "basket")
+        .join(products.withColumnRenamed("product_id", "then_product"), "then_product")
+        .withColumn("confidence", F.col("orders_together") / F.col("with_basket"))
+        .select("basket", "then_product", "orders_together", "confidence", (F.col("confidence") / (F.col("held") / total)).alias("lift"))
+    )
+
+
+def larger_sets(sets: DataFrame) -> DataFrame:
+    """All sets that two sets of one order make which differ only in their last product."""
+    ends = sets.groupBy("order_id", "first").agg(F.array_sort(F.collect_list(F.struct("held", "last"))).alias("ends"))
+    return (
+        ends.filter(F.size("ends") > 1)
+        .select("order_id", "first", "ends", F.posexplode("ends").alias("at", "one"))
+        .select("order_id", "first", "one", F.explode(F.expr("slice(ends, at + 2, size(ends))")).alias("two"))
+        .select("order_id", F.concat("first", F.array("one.last", "two.last")).alias("products"), "two.held")
     )
-    return rules.filter(F.col("orders_together") >= min_orders)
 
 
 def basket_rules_job(spark: SparkSession, root: str, min_orders: int = 2) -> DataFrame:

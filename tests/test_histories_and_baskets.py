@@ -92,6 +92,16 @@ def test_rules_equal_all_sets_counted(spark):
     assert baskets.basket_rules(items.limit(0)).count() == 0
 
 
+def test_common_products_start_no_sets(spark):
+    # Product 0 is in all 50 orders, each with two products of its own.
+    lines = [(o, p, held) for o in range(50) for p, held in ((0, 50), (2 * o + 1, 1), (2 * o + 2, 1))]
+    one = spark.createDataFrame(lines, "order_id long, last long, held long").withColumn("first", F.array().cast("array<bigint>"))
+    pairs = baskets.larger_sets(one)
+    assert pairs.count() == 150 and pairs.filter("products[0] = 0").count() == 0
+    split = pairs.selectExpr("order_id", "slice(products, 1, 1) as first", "products[1] as last", "held")
+    assert sorted(r.products for r in baskets.larger_sets(split).collect()) == [[2 * o + 1, 2 * o + 2, 0] for o in range(50)]
+
+
 def test_facts_keep_each_line_once_in_every_dimension(spark, fresh_warehouse):
     from ridgeline.sources.versioned import latest_path
 
