@@ -12,6 +12,9 @@ from ridgeline.operators.spread import join_spread
 from ridgeline.session import checkpoint_root
 from ridgeline.sources.exports import Exports
 
+# A task sums up the companions of about this many bought products, which fit in its memory.
+PART_BOUGHT = 100_000
+
 # --------------------------------------------------------- product_recommendations
 
 
@@ -27,9 +30,12 @@ def companions(baskets: DataFrame, k: int = 20) -> DataFrame:
     pairs = (
         join_spread(baskets, orders.filter("size > 1"), "order_id", "size", "product_id", part_rows=1000)
         .select("product_id", F.explode("products").alias("companion"))
-        .filter(F.col("product_id") != F.col("companion"))
+        .filter(F.col("product_id") < F.col("companion"))
     )
+    # Each pair is counted once and then serves both of its products.
     shared = pairs.groupBy("product_id", "companion").agg(F.count(F.lit(1)).alias("strength"))
+    both = F.array(F.struct("product_id", "companion"), F.struct(F.col("companion").alias("product_id"), F.col("product_id").alias("companion")))
+    shared = shared.select(F.inline(both), "strength")
     best = top_k_per_group(shared, ["product_id"], [F.col("strength").desc(), F.col("companion")], k, "companion")
     return best.drop("rank")
 
@@ -41,24 +47,33 @@ def product_recommendations(
 
     A candidate's score adds up its strength over all bought products that it is a
     companion of; bought products are no candidates. Companions travel as one list per
-    product, so those of a product that most customers have are joined in parts.
+    product, so those of a product that most customers have are joined in parts. The
+    lists are only taken apart where all those of a customer have come together.
     """
     baskets = items.join(products.select("product_id"), "product_id", "left_semi").select("order_id", "product_id").distinct()
     buyers = orders.select("order_id", "customer_id").distinct().join(customers.select("customer_id"), "customer_id", "left_semi")
-    bought = baskets.join(buyers, "order_id").select("customer_id", "product_id").distinct()
+    checkpoint_root(items.sparkSession)
+    bought = baskets.join(buyers, "order_id").select("customer_id", "product_id").distinct().checkpoint(eager=True)
     lists = companions(baskets).groupBy("product_id").agg(F.collect_list(F.struct("companion", "strength")).alias("found"))
+    # Two plain arrays take less room than one of pairs. The product itself comes first, with
+    # strength 0, which marks it as bought; one without companions is nobody's companion either.
+    lists = lists.select(
+        "product_id",
+        F.concat(F.array("product_id"), F.col("found.companion")).alias("companions"),
+        F.concat(F.array(F.lit(0).cast("long")), F.col("found.strength")).alias("strengths"),
+    )
     holders = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("holders"))
-    offered = (
+    parts = max(items.sparkSession.sparkContext.defaultParallelism, bought.count() // PART_BOUGHT + 1)
+    scores = (
         join_spread(bought, lists.join(holders, "product_id"), "product_id", "holders", "customer_id")
-        .select("customer_id", F.inline("found"))
-        .select("customer_id", F.col("companion").alias("product_id"), "strength", F.lit(False).alias("owned"))
-    )
-    owned = bought.select("customer_id", "product_id", F.lit(0).cast("long").alias("strength"), F.lit(True).alias("owned"))
-    scores = offered.unionByName(owned).groupBy("customer_id", "product_id").agg(
-        F.sum("strength").alias("score"), F.max("owned").alias("owned")
+        .select("customer_id", "companions", "strengths")
+        .repartition(parts, "customer_id")
+        .select("customer_id", F.inline(F.arrays_zip("companions", "strengths")))
+        .groupBy("customer_id", F.col("companions").alias("product_id"))
+        .agg(F.sum("strengths").alias("score"), F.min("strengths").alias("least"))
     )
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "product_id"))
-    return scores.filter(~F.col("owned")).withColumn("rank", rank).filter(F.col("rank") <= n).select(
+    return scores.filter("least > 0").withColumn("rank", rank).filter(F.col("rank") <= n).select(
         "customer_id", "rank", "product_id", "score"
     )
 

@@ -102,6 +102,18 @@ def test_common_products_start_no_sets(spark):
     assert sorted(r.products for r in baskets.larger_sets(split).collect()) == [[2 * o + 1, 2 * o + 2, 0] for o in range(50)]
 
 
+def test_companions_reach_a_customer_as_lists(spark):
+    customers = spark.createDataFrame([(1,), (2,)], "customer_id long")
+    products = spark.createDataFrame([(p,) for p in range(1, 5)], "product_id long")
+    orders = spark.createDataFrame([(1, 1), (2, 2), (2, 2), (3, 9)], "order_id long, customer_id long")
+    items = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (2, 3), (3, 1), (3, 3), (4, 4), (4, 9)], "order_id long, product_id long")
+    found = baskets.product_recommendations(customers, products, orders, items)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 3, 2), (2, 1, 1, 2)]
+    # The plan is printed from its end: lists are taken apart after the last shuffle.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Exchange")
+
+
 def test_facts_keep_each_line_once_in_every_dimension(spark, fresh_warehouse):
     from ridgeline.sources.versioned import latest_path
 
