@@ -3,9 +3,9 @@
 A document is cut at two places into prefix, middle and suffix, and the parts are
 put in another order, each behind a mark that names it. No text is copied until
 the end: a document is a piece table, a list of descriptors (buffer, start,
-length) over two buffers that never change, its text and the marks. A cut splits
-a descriptor, an arrangement permutes them, and the inverse permutation restores
-the document. A hash reads the descriptors one after another.
+length) over two buffers that never change, its text and the marks. Cuts split
+its descriptor, an arrangement permutes them, and the inverse permutation restores
+the document.
 
 Lengths and places count characters (code points). Where the cuts fall and which
 form a document gets depends on its id alone, so reruns agree. A null text counts
@@ -43,25 +43,16 @@ class Piece(NamedTuple):
     length: int
 
 
-def cut(pieces: list[Piece], at: int) -> list[Piece]:
-    """The same text, with a border between two pieces after ``at`` characters."""
-    for i, (buffer, start, length) in enumerate(pieces):
-        if at <= length:
-            return [*pieces[:i], Piece(buffer, start, at), Piece(buffer, start + at, length - at), *pieces[i + 1 :]]
-        at -= length
-    raise ValueError("a cut behind the end of the text")
-
-
 def slices(pieces: list[Piece]) -> Iterator[str]:
     for buffer, start, length in pieces:
         for at in range(start, start + length, HASHED_AT_ONCE):
             yield buffer[at : min(at + HASHED_AT_ONCE, start + length)]
 
 
-def digest(pieces: list[Piece]) -> str:
-    """SHA-256 of the text that the pieces stand for, in UTF-8."""
+def digest(text: str) -> str:
+    """SHA-256 of the text in UTF-8."""
     total = hashlib.sha256()
-    for part in slices(pieces):
+    for part in slices([Piece(text, 0, len(text))]):
         total.update(part.encode())
     return total.hexdigest()
 
@@ -70,9 +61,8 @@ def arrange(text: str, cuts: tuple[int, int], form: str) -> list[Piece]:
     """The document cut at both places, in the order of ``form``, with marks."""
     if form == PLAIN:
         return [Piece(text, 0, len(text))]
-    parts = [Piece(text, 0, len(text))]
-    for at in cuts:
-        parts = cut(parts, at)
+    first, second = cuts
+    parts = (Piece(text, 0, first), Piece(text, first, second - first), Piece(text, second, len(text) - second))
     return [piece for part in FORMS[form] for piece in (Piece(MARKS[part], 0, len(MARKS[part])), parts[part])]
 
 
@@ -82,14 +72,13 @@ def restore(output: str, form: str) -> list[Piece]:
     A document with a mark in its text is never rearranged, so each mark stands
     in the output once.
     """
-    pieces = [Piece(output, 0, len(output))]
     if form == PLAIN:
-        return pieces
-    for part in FORMS[form]:
-        begin = output.index(MARKS[part])
-        pieces = cut(cut(pieces, begin), begin + len(MARKS[part]))
-    # Nothing stands before the first mark; then marks and parts take turns.
-    found = dict(zip(FORMS[form], pieces[2::2]))
+        return [Piece(output, 0, len(output))]
+    found, end = {}, len(output)
+    for part in reversed(FORMS[form]):
+        mark = output.rindex(MARKS[part], 0, end)
+        begin = mark + len(MARKS[part])
+        found[part], end = Piece(output, begin, end - begin), mark
     return [found[part] for part in range(len(MARKS))]
 
 
@@ -122,11 +111,11 @@ def fill_in_middle(docs: DataFrame, rate: int = 90, suffix_first: int = 20) -> D
                 doc_id, text = doc_id.as_py(), text.as_py() or ""
                 form, (first, second) = plan(doc_id, text, rate, suffix_first)
                 pieces = arrange(text, (first, second), form)
-                plain = form == PLAIN
+                output, plain = "".join(slices(pieces)), form == PLAIN
                 yield {
                     "doc_id": doc_id, "n": len(text), "form": form,
                     "prefix_chars": None if plain else first, "middle_chars": None if plain else second - first,
-                    "output": "".join(slices(pieces)), "output_sha256": digest(pieces),
+                    "output": output, "output_sha256": digest(output),
                 }
 
     return _map(docs.select(F.col("doc_id").cast("long"), "text"), rows, OUTPUT, "output")
@@ -142,8 +131,8 @@ def restore_documents(arranged: DataFrame, keep: Sequence[str] = ()) -> DataFram
         for batch in batches:
             for output, *others in zip(*batch.columns):
                 row = {name: value.as_py() for name, value in zip(names, others)}
-                pieces = restore(output.as_py(), row["form"])
-                yield row | {"text": "".join(slices(pieces)), "text_sha256": digest(pieces)}
+                text = "".join(slices(restore(output.as_py(), row["form"])))
+                yield row | {"text": text, "text_sha256": digest(text)}
 
     schema = ", ".join(f"{name} {kind}" for name, kind in kept.dtypes)
     return _map(arranged.select("output", *names), rows, f"{schema}, text string, text_sha256 string", "text")

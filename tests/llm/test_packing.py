@@ -113,3 +113,9 @@ def test_cuts_split_pieces_anywhere():
         for form in fill_middle.FORMS:
             output = "".join(fill_middle.slices(fill_middle.arrange(text, (first, second), form)))
             assert "".join(fill_middle.slices(fill_middle.restore(output, form))) == text
+
+
+def test_long_texts_are_hashed_in_parts(monkeypatch):
+    monkeypatch.setattr(fill_middle, "HASHED_AT_ONCE", 3)
+    for text in ("", "ab", "abc", "größer 😀 als drei"):
+        assert fill_middle.digest(text) == hashlib.sha256(text.encode()).hexdigest()
