@@ -9,9 +9,10 @@ whose results are certified by bounds:
 2. Dual-feasible functions give each partition a number of sequences that no packing
    of its pieces can go below. Where this equals the number used, the packing is
    proven best and its sequences are final.
-3. A partition with a gap gives all its pieces back, and every other one those of its
-   emptiest sequence. These are dealt anew to fewer partitions, so pieces change
-   partners, and packed again. After ``EXCHANGES`` rounds, a partition with a gap too
+3. A partition with a gap gives back the pieces of all sequences with room left, and
+   every other one those of its emptiest sequence. These are dealt anew to fewer
+   partitions, so pieces change partners, and packed again. Full sequences stay, so
+   few pieces are packed twice. After ``EXCHANGES`` rounds, a partition with a gap too
    keeps all but its emptiest sequence. This ends with a single partition.
 
 Only lengths and row numbers move in these rounds, never texts or ids.
@@ -204,7 +205,7 @@ def _pack_part(capacity: int, turn: int, last: bool):
         sequences, offsets = best_fit(rows["size"].tolist(), capacity)
         filled = np.bincount(sequences, weights=rows["size"])
         gap = len(filled) > fewest_sequences(rows["size"].to_numpy(), capacity)
-        final = np.full(len(rows), last or not gap or turn >= EXCHANGES)
+        final = (filled == capacity)[sequences] | (last or not gap or turn >= EXCHANGES)
         if not last:
             final &= np.array(sequences) != filled.argmin()
         # Numbers of a turn (6 bits), a partition (30) and a sequence in it (27).

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -58,6 +59,13 @@ def test_sequences_are_full_and_few(docs, part_rows, spare):
     assert joined == {i: b"".join(r.ids for r in members) for i, members in groups.items()}
 
 
+def test_full_sequences_are_not_packed_again(monkeypatch):
+    monkeypatch.setattr(packing, "fewest_sequences", lambda *_: 0)  # as if all partitions had a gap
+    rows = pd.DataFrame({"row": range(6), "size": [6, 4, 10, 7, 2, 5], "part": 0})
+    packed = packing._pack_part(10, 0, False)(rows)
+    assert dict(zip(packed["row"], packed["final"])) == {0: True, 1: True, 2: True, 3: False, 4: False, 5: False}
+
+
 def test_bounds_never_exceed_the_best_packing():
     draw = random.Random(6)
 
