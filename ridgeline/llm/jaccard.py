@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ridgeline.llm.graph import components
-from ridgeline.llm.shared import broadcast_if_small, join_groups, read_table, stored
+from ridgeline.llm.shared import broadcast_if_small, join_groups, read_table, release_memory, slices, stored
 
 #: Shingles are counted in so many slots, a block of them in one place.
 _SLOTS = 1 << 24
@@ -106,6 +106,7 @@ def _commonness(docs: DataFrame, width: int) -> np.ndarray:
             # All high bytes come before all low ones, as the sorted high ones compress well.
             found = [parts[i].view(np.uint8).reshape(-1, 2).T[::-1].tobytes() for i in blocks]
             yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array(found, pa.binary())], ["block", "places"])
+            release_memory()
 
     def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((b.as_py(), found.as_py()) for batch in batches for b, found in zip(*batch.columns, strict=True))
@@ -168,7 +169,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, last_set = None, np.empty(0, np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             linked = []
             for a, text_a, text_b in zip(batch.column(0), batch.column(2), batch.column(3), strict=True):
                 if a != last:
@@ -196,7 +197,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     common = _commonness(docs, width)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found = shingles(text.as_py(), width)

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm.shared import read_table
+from ridgeline.llm.shared import read_table, release_memory
 
 _ENTRIES = 1 << 17
 #: Every document ends with the first mark, so an empty one has a learned score
@@ -134,6 +134,7 @@ def quality_score(model: np.ndarray, text: Column) -> Column:
                 total = sum(map(values.__getitem__, words)) + end + repeats * again
                 means.append(total / (len(words) + 1 + repeats))
             yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(means, dtype=float), -500, 500))))
+            release_memory()
 
     return score(F.coalesce(text, F.lit("")))
 

@@ -3,13 +3,15 @@
 ``stored`` cuts lineage with a reliable checkpoint. ``rank_in_groups`` numbers
 rows inside groups of any size without a task that holds a whole group.
 ``join_groups`` joins rows to their group's record when a few groups hold a
-large share of all rows.
+large share of all rows. ``slices`` keeps the memory of Python steps low.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ HOT_SHARE = 1 / 1000
 BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Python steps work through their batches in slices of about this many bytes.
+_SLICE_BYTES = 2_000_000
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
@@ -33,6 +38,21 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def slices(batches: Iterator[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches of about ``size`` bytes at most."""
+    for batch in batches:
+        step = max(1, int(len(batch) * size / max(batch.nbytes, 1)))
+        for at in range(0, len(batch), step):
+            yield batch.slice(at, step)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow keeps for later use. Spark's Python workers live on after
+    a task, and would hold it while other steps need the memory."""
+    pa.default_memory_pool().release_unused()
+
+
 def rank_in_groups(df: DataFrame, groups: list[str], order: list[Column], name: str) -> DataFrame:
     """Add ``name``: each row's position in its group, from 0 without gaps.
 

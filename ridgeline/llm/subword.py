@@ -29,12 +29,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm.shared import read_table, stored
+from ridgeline.llm.shared import read_table, slices, stored
 
 _GAP = "▁"
 _WORDS = re.compile(f"{_GAP}*[^{_GAP}]+|{_GAP}+")
-#: Batches are worked through in slices of about this many bytes.
-_SLICE_BYTES = 2_000_000
 #: A piece across a cut: how far it begins before the cut and ends after it.
 State = tuple[int, int]
 
@@ -151,13 +149,6 @@ class Pieces:
         return parts[::-1]
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        step = max(1, int(len(batch) * _SLICE_BYTES / max(batch.nbytes, 1)))
-        for at in range(0, len(batch), step):
-            yield batch.slice(at, step)
-
-
 def encode(docs: DataFrame, model_file: str, long_chars: int = 100_000) -> DataFrame:
     """Encode ``docs`` (doc_id, text): doc_id, text, ids (array of int).
 
@@ -168,7 +159,7 @@ def encode(docs: DataFrame, model_file: str, long_chars: int = 100_000) -> DataF
     pieces = Pieces(model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in slices(batches):
             doc_id, text = batch.columns
             yield pa.RecordBatch.from_arrays([doc_id, text, pieces.encode(text)], ["doc_id", "text", "ids"])
 
@@ -262,7 +253,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     texts = pa.array(Pieces(model_file).texts, pa.binary())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in slices(batches):
             ids = batch.column("ids")
             joined = texts.take(ids.flatten())
             # One buffer has the bytes of all texts in a row, and these are their ends.

@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from ridgeline.llm import digest_index, jaccard, line_dedup, mixing, quality, sharding, subword, suffix_tree
+from ridgeline.llm import digest_index, jaccard, line_dedup, mixing, quality, sharding, shared, subword, suffix_tree
 
 WORDS = ["sun", "Moon", "star", "sky", "rain", "wind", "snow", "fog"]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -76,6 +77,13 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert got == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_large_batches_are_cut_into_slices():
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1000), "text": ["made up " * 200] * 1000})
+    parts = list(shared.slices(iter([batch, batch.slice(0, 0)]), 100_000))
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
+    assert max(part.nbytes for part in parts) <= 100_000
+
+
 def test_near_duplicates_with_a_common_passage(spark):
     """Texts of many sizes around one passage: links depend on how much each adds."""
     passage = [f"w{i}" for i in range(60)]
