@@ -13,7 +13,9 @@ number for each table entry, and scoring a document means averaging numbers.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 from operator import eq
 from zlib import crc32
 
@@ -57,6 +59,39 @@ class _Remembered(dict):
         return value
 
 
+def _examples(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The table entries of each text and their weights in its mean.
+
+    All of them stand in a few large arrays. An object for each word and text
+    takes more memory, and the process would keep much of it afterwards.
+    """
+    numbers, entries, ends = {}, array("i"), array("q", [0])
+    numbered, stops = array("i"), [0]
+    for text in texts:
+        words = text.split()
+        words += [_END, *[_AGAIN] * sum(map(eq, words, words[1:]))]
+        for word in words:
+            if word not in numbers:
+                numbers[word] = len(numbers)
+                entries.extend(subwords(word))
+                ends.append(len(entries))
+        numbered.extend(map(numbers.__getitem__, words))
+        stops.append(len(numbered))
+    del numbers
+    entries, ends, numbered = np.frombuffer(entries, np.int32), np.frombuffer(ends, np.int64), np.frombuffer(numbered, np.int32)
+    found, weights, bounds = array("i"), array("f"), [0]
+    for start, stop in pairwise(stops):
+        words = numbered[start:stop]
+        sizes = ends[words + 1] - ends[words]
+        places = np.arange(sizes.sum()) + np.repeat(ends[words + 1] - np.cumsum(sizes), sizes)
+        ids, at = np.unique(entries[places], return_inverse=True)
+        found.frombytes(ids.tobytes())
+        weights.frombytes(np.bincount(at, np.repeat(1 / sizes / len(words), sizes)).astype(np.float32).tobytes())
+        bounds.append(len(found))
+    found, weights = np.frombuffer(found, np.int32), np.frombuffer(weights, np.float32)
+    return [(found[start:stop], weights[start:stop]) for start, stop in pairwise(bounds)]
+
+
 def train(
     texts: list[str], good: list[int], dims: int = 16, epochs: int = 5, rate: float = 0.5, boost: float = 10.0, seed: int = 5
 ) -> np.ndarray:
@@ -66,15 +101,10 @@ def train(
     than the layer, as each entry gets a small share of a document's error.
     """
     rng = np.random.default_rng(seed)
-    entries = _Remembered(lambda word: np.array(subwords(word), dtype=np.int32))
-    examples = []
-    for text in texts:
-        words = text.split()
-        words = [entries[w] for w in [*words, _END, *[_AGAIN] * sum(map(eq, words, words[1:]))]]
-        each = np.repeat([1 / len(w) / len(words) for w in words], [len(w) for w in words])
-        ids, at = np.unique(np.concatenate(words), return_inverse=True)
-        examples.append((ids, np.bincount(at, each).astype(np.float32)))
-    table = rng.uniform(-1 / dims, 1 / dims, (_ENTRIES, dims)).astype(np.float32)
+    examples = _examples(texts)
+    table = np.empty((_ENTRIES, dims), np.float32)
+    for part in np.split(table, 128):
+        part[:] = rng.uniform(-1 / dims, 1 / dims, part.shape)
     layer = np.zeros((dims, 2), dtype=np.float32)
     steps, done = max(1, epochs * len(examples)), 0
     for _ in range(epochs):

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -188,6 +189,16 @@ def test_quality_is_learned_from_the_text():
     assert min(value[:20]) > 0 > max(value[20:])
 
 
+def test_quality_training_holds_many_words_in_little_memory():
+    texts = [" ".join(f"word{i * 300 + j}" for j in range(300)) for i in range(200)]
+    tracemalloc.start()
+    try:
+        quality.train(texts, [i % 2 for i in range(len(texts))], epochs=0)
+        assert tracemalloc.get_traced_memory()[1] < 20e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert mixing.mix_sources(none).count() == line_dedup.repeated_lines(none).count() == 0
