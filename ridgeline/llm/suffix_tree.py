@@ -42,6 +42,8 @@ _EXTRA = 0.1
 _DISCOUNT = 0.5
 #: Sequences seen less often have no probability of their own.
 _LEAST = 2
+#: A context seen less often costs more to store than its followers can gain.
+_LEAST_CONTEXT = 3
 _MARK_BITS = 27
 _SLICE_BYTES = 8_000_000
 
@@ -133,13 +135,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        context, suffix, count = (c.to_numpy() for c in batch.columns)
-        yield _batch(context=context, suffix=suffix, count=count, code=sequence_codes(context, suffix))
+        context, suffix, count, below = (c.to_numpy() for c in batch.columns)
+        yield _batch(context=context, count=count, code=sequence_codes(context, suffix), below=below)
 
 
-def _sequences(docs: DataFrame, length: int, marks: np.ndarray) -> DataFrame:
-    """Sequences of ``length`` words seen often enough: context, suffix, count, code.
-    Both of their parts are then seen as often, so they have their ``marks``."""
+def _sequences(docs: DataFrame, length: int, contexts: np.ndarray, suffixes: np.ndarray) -> DataFrame:
+    """Sequences of ``length`` words seen often enough: context, suffix, count.
+    Their parts have marks in ``contexts`` and ``suffixes``. What these leave out is
+    no part of a longer sequence that matters either."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
@@ -148,7 +151,7 @@ def _sequences(docs: DataFrame, length: int, marks: np.ndarray) -> DataFrame:
                 context, suffix, place = _longer(codes, place)
                 codes = sequence_codes(context, suffix)
             context, suffix, _ = _longer(codes, place)
-            often = _marked(marks, context) & _marked(marks, suffix)
+            often = _marked(contexts, context) & _marked(suffixes, suffix)
             context, suffix = context[often], suffix[often]
             _, first, times = np.unique(sequence_codes(context, suffix), return_index=True, return_counts=True)
             yield _batch(context=context[first], suffix=suffix[first], count=times)
@@ -156,7 +159,6 @@ def _sequences(docs: DataFrame, length: int, marks: np.ndarray) -> DataFrame:
     return (
         docs.mapInArrow(count, "context long, suffix long, count long").groupBy("context", "suffix")
         .agg(F.sum("count").alias("count")).filter(F.col("count") >= _LEAST)
-        .mapInArrow(_add_codes, "context long, suffix long, count long, code long")
     )
 
 
@@ -177,8 +179,9 @@ def fit(docs: DataFrame, depth: int = 2) -> SuffixTree:
     shorter = words.select("code", "count", (F.log10(n + _EXTRA) + log10(tree.root(0) / _EXTRA)).alias("log_p"))
 
     for length in range(2, depth + 2):
-        found = _sequences(docs, length, _marks(shorter.filter(n >= _LEAST)))
-        found = stored(found.join(shorter.select(F.col("code").alias("suffix"), F.col("log_p").alias("below")), "suffix").drop("suffix"))
+        found = _sequences(docs, length, *[_marks(shorter.filter(n >= least)) for least in (_LEAST_CONTEXT, _LEAST)])
+        found = found.join(shorter.filter(n >= _LEAST).select(F.col("code").alias("suffix"), F.col("log_p").alias("below")), "suffix")
+        found = stored(found.select("context", "suffix", "count", "below").mapInArrow(_add_codes, "context long, count long, code long, below double"))
         sums = found.groupBy("context").agg(
             F.count(F.lit(1)).alias("followers"), F.sum("count").alias("seen"), F.sum(F.pow(F.lit(10.0), below)).alias("expected"),
             F.sum(n * (F.log2(n - _DISCOUNT) - below * log2(10))).alias("bits"),
@@ -186,7 +189,7 @@ def fit(docs: DataFrame, depth: int = 2) -> SuffixTree:
         share = (size - F.col("seen") + F.col("followers") * _DISCOUNT) / size / F.greatest(1 - F.col("expected"), F.lit(1e-12))
         divergence = F.col("bits") - F.col("seen") * F.log2(size) + (size - F.col("seen")) * F.log2(share)
         kept = stored(
-            sums.join(shorter.select(F.col("code").alias("context"), n.alias("size")), "context")
+            sums.join(shorter.filter(n >= _LEAST_CONTEXT).select(F.col("code").alias("context"), n.alias("size")), "context")
             .filter(divergence > (F.col("followers") + 1) * log2(max(total, 2)))
             .select("context", "size", F.log10(share).alias("passed"))
         )

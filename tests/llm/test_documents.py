@@ -173,6 +173,15 @@ def test_suffix_tree_keeps_rare_sequences_of_a_large_corpus(spark, tmp_path):
     assert pair.n_known == 3 and pair.score > pair.base_score + 4
 
 
+def test_suffix_tree_leaves_out_followers_of_contexts_seen_twice(spark, monkeypatch):
+    """Only the start of a text is seen often enough to be a context here. The texts are made up."""
+    kept, stored = [], suffix_tree.stored
+    monkeypatch.setattr(suffix_tree, "stored", lambda df: kept.append(stored(df)) or kept[-1])
+    texts = [f"a{i} b{i} c{i}" for i in range(50)] * 2
+    suffix_tree.fit(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [df.count() for df in kept if "below" in df.columns] == [50, 0]
+
+
 def test_subwords_equal_the_library_and_decode(spark, rows):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=model)
